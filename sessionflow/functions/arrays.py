@@ -99,3 +99,14 @@ def first_occurrences(arr, drop_value=0) -> Column:
     """Drop ``drop_value`` and nulls, keep only the first occurrence of every element (order kept)."""
     kept = F.filter(_col(arr), lambda x: x.isNotNull() & (x != F.lit(drop_value)))
     return F.array_distinct(kept)
+
+
+def round_half_up(x, digits: int) -> Column:
+    """Round a double to ``digits`` decimals as round(|x| * 10^digits) / 10^digits, ties away from zero.
+
+    This is the rounding of C-style engines (the product is rounded to a double first).  Spark's own
+    ``round`` rounds the shortest decimal text of the double instead.
+    """
+    c = _col(x)
+    scale = F.lit(float(10 ** digits))
+    return F.signum(c) * F.floor(F.abs(c) * scale + F.lit(0.5)) / scale

@@ -47,10 +47,20 @@ def rows_of_duck(con, sql, columns, digits=6):
     return sorted((tuple(_norm(r[i], digits) for i in idx) for r in res.fetchall()), key=repr)
 
 
-def assert_same(df, base_dir, sql, columns=None, digits=6):
+def _close(a, b, tol):
+    if a == b:
+        return True
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    return False
+
+
+def assert_same(df, base_dir, sql, columns=None, digits=6, tol=0.0):
     columns = columns or df.columns
     got = rows_of_spark(df, columns, digits)
     want = rows_of_duck(duck(base_dir), sql, columns, digits)
     assert len(got) == len(want), f"rows: spark {len(got)} duckdb {len(want)}"
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if not _close(a, b, tol)]
     assert not diff, f"{len(diff)} differing rows, first: {diff[:3]}"
