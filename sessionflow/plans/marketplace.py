@@ -610,3 +610,25 @@ f AS (
   UNION ALL SELECT line_no, p, 'unknown_item' FROM raw WHERE e.event_type = 'view'
     AND coalesce(try_cast(trim(e.event_info) AS BIGINT) NOT IN (SELECT item_id FROM item_meta), true))
 SELECT line_no, event_pos::INTEGER AS event_pos, reason FROM f"""
+
+
+def rank_most_popular(spark: SparkSession, base_dir: str, out_dir: str | None = None, test_size: int = 5000, size: int = 100) -> DataFrame:
+    """Most bought catalogue items (train lines) for every held-out line; never-bought items fill by id.
+
+    When writing: the lists and the item popularity table.
+    """
+    lines = _lines(spark, base_dir)
+    split = holdout_split(lines, test_size)
+    catalogue = _items(spark, base_dir).select(F.col("item_id").alias("item"))
+    train_buys = lines.join(split.filter(F.col("split") == "train"), "line_no", "left_semi").select(F.col("item_bought").alias("item"))
+    pop = train_buys.join(catalogue, "item", "left_semi").groupBy("item").agg(F.count(F.lit(1)).alias("popularity"))
+    ranked = catalogue.join(pop, "item", "left").withColumn("popularity", F.coalesce("popularity", F.lit(0)).cast("long"))
+    top = ranked.orderBy(F.col("popularity").desc(), F.col("item")).limit(size)
+    top_list = top.agg(F.transform(F.array_sort(F.collect_list(F.struct((-F.col("popularity")).alias("k"), "item"))), lambda s: s["item"])).scalar()
+    lists = split.filter(F.col("split") == "test").select("line_no", top_list.alias("items"))
+    out = _out(spark, out_dir)
+    if out:
+        write_table(ranked, f"{out}/item_popularity")
+        write_table(lists, f"{out}/popular_lists")
+        return spark.read.parquet(f"{out}/popular_lists")
+    return lists

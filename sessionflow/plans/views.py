@@ -310,3 +310,36 @@ SESSION_INDEX_SQL = """WITH f AS (SELECT session_id, min(eventdate::TIMESTAMP +
 SELECT session_id, first_seen, row_number() OVER (ORDER BY first_seen, session_id)::BIGINT AS session_idx FROM f"""
 
 SESSION_FOLDS_SQL = """SELECT DISTINCT session_id, (((session_id % 5) + 5) % 5)::INTEGER AS fold FROM view_log"""
+
+
+def _split(spark: SparkSession, base_dir: str, days_test: int) -> DataFrame:
+    return I.time_split(I.dedup_earliest(_views(spark, base_dir)), days_test)
+
+
+def rank_cooccurrence(spark: SparkSession, base_dir: str, days_test: int = 7, window: int = 10, size: int = 100) -> DataFrame:
+    """Co-occurrence baseline: neighbours of the session's previous item in training history documents."""
+    from sessionflow.operators import baselines as B
+
+    split = _split(spark, base_dir, days_test)
+    return B.recommend(B.answered_test_rows(split), B.history_documents_cooccurrence(split, window), B.popular_train_items(split, size), size)
+
+
+def rank_item_knn(spark: SparkSession, base_dir: str, days_test: int = 7, size: int = 100) -> DataFrame:
+    """Item-kNN baseline: items most similar by train-session cosine to the session's previous item."""
+    from sessionflow.operators import baselines as B
+
+    split = _split(spark, base_dir, days_test)
+    return B.recommend(B.answered_test_rows(split), B.train_session_cosine(split), B.popular_train_items(split, size), size)
+
+
+def holdout_evaluate_baselines(spark: SparkSession, base_dir: str, days_test: int = 7, size: int = 100) -> DataFrame:
+    """Popularity, co-occurrence and item-kNN ranked on the same held-out rows, with MRR@10, nDCG@10, hit@20."""
+    from sessionflow.operators import baselines as B
+
+    split = _split(spark, base_dir, days_test)
+    rows = B.answered_test_rows(split)
+    popular = B.popular_train_items(split, size)
+    pop = rows.select("SessionID", "ItemID", "last", popular.alias("items"))
+    co = B.recommend(rows, B.history_documents_cooccurrence(split), popular, size)
+    knn = B.recommend(rows, B.train_session_cosine(split), popular, size)
+    return B.rank_quality(pop, "most_popular").unionByName(B.rank_quality(co, "cooccurrence")).unionByName(B.rank_quality(knn, "item_knn"))
