@@ -280,3 +280,49 @@ def rank_mean_embedding(spark: SparkSession, base_dir: str, cut: int = 100) -> D
     return scored.groupBy("session_line").agg(
         F.array_sort(F.collect_list(F.struct((-F.round("score", 9)).alias("k"), "item"))).alias("_s"), F.max("score").alias("top_score")
     ).select("session_line", F.slice(F.transform("_s", lambda s: s["item"]), 1, cut).alias("items"), "top_score")
+
+
+def router_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per history line: counts and shares of its events, the numeric inputs of the model router."""
+    from sessionflow.plans.marketplace import history_mode_features
+
+    lines = _lines(spark, base_dir).select(F.col("line_no").alias("session_line"), F.size("user_history").cast("double").alias("n_events"))
+    modes = history_mode_features(spark, base_dir).withColumnRenamed("session_id", "session_line")
+    return lines.join(modes, "session_line", "left").select(
+        "session_line",
+        "n_events",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ("mode_count", "n_new", "n_used", "new_share", "view_share")],
+    )
+
+
+def train_router_forest(spark: SparkSession, base_dir: str, trees: int = 30, depth: int = 6, seed: int = 21,
+                        test_share: float = 0.2) -> DataFrame:
+    """Random forest that predicts, per line, which model's list to serve.
+
+    Labels: best model per evaluated line; features: history counts and shares.  Classes are
+    balanced by inverse-frequency row weights; a hash-chosen share of lines is held out.  Output:
+    every labelled line with its set, label, predicted model and the predicted class probability.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    labels = label_best_model_per_line(spark, base_dir)
+    data = labels.join(router_features(spark, base_dir), "session_line")
+    u = F.pmod(F.xxhash64("session_line", F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
+    data = data.withColumn("set", F.when(u < test_share, F.lit("test")).otherwise(F.lit("train")))
+    counts = data.filter(F.col("set") == "train").groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
+    n_classes = counts.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("_n")).scalar()
+    weighted = data.join(counts, "label", "left").withColumn("weight", F.coalesce(total / (n_classes * F.col("_n")), F.lit(1.0)))
+    feats = ["n_events", "mode_count", "n_new", "n_used", "new_share", "view_share"]
+    indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep", stringOrderType="alphabetAsc")
+    assembler = VectorAssembler(inputCols=feats, outputCol="_x")
+    forest = RandomForestClassifier(featuresCol="_x", labelCol="_y", weightCol="weight", numTrees=trees, maxDepth=depth, seed=seed,
+                                    predictionCol="_p", probabilityCol="_prob", rawPredictionCol="_raw")
+    train = weighted.filter(F.col("set") == "train")
+    model = Pipeline(stages=[indexer, assembler, forest]).fit(train)
+    names = IndexToString(inputCol="_p", outputCol="predicted", labels=model.stages[0].labels)
+    scored = names.transform(model.transform(weighted))
+    return scored.select("session_line", "set", "label", "predicted", F.array_max(vector_to_array("_prob")).alias("probability"))
