@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from sessionflow.functions.arrays import right_pad
 from sessionflow.operators import interactions as I
 from sessionflow.operators.ordering import global_row_number
+from sessionflow.session import checkpoint_dir
 
 
 def clean_interactions(df: DataFrame, days: int = 16, min_item: int = 5, min_session: int = 2) -> DataFrame:
     """Dedup to the earliest row per (session, item), recency filter, then one-pass support filters."""
     dedup = I.dedup_earliest(df)
-    recent = I.recency_filter(dedup, days)
+    # the filtered frame feeds three branches (rows, item counts, session counts): checkpointed once to
+    # the shared checkpoint folder instead of scanning and de-duplicating the log three times
+    checkpoint_dir(df.sparkSession)
+    recent = I.recency_filter(dedup, days).checkpoint(eager=True)
     return I.support_filter(recent, min_item, min_session)
 
 
@@ -35,22 +39,45 @@ def with_oldest_history(df: DataFrame, n: int = 10, pad: int = 0) -> DataFrame:
     return with_head.withColumn("ItemIDHistory", history).drop("_head")
 
 
-def candidate_lists(rows: DataFrame, vocabulary: DataFrame, list_size: int = 100, seed: int = 42) -> DataFrame:
+# Largest vocabulary that is shipped with every task as one array (8 bytes per item, so at most
+# 1.6 MB per task); larger ones are joined by index instead.
+MAX_BROADCAST_VOCABULARY = 200_000
+
+
+def candidate_lists(rows: DataFrame, vocabulary: DataFrame, list_size: int = 100, seed: int = 42,
+                    max_broadcast: int = MAX_BROADCAST_VOCABULARY) -> DataFrame:
     """Add ``AvailableItems`` = (list_size - 1) distinct vocabulary items other than ItemID, then ItemID.
 
     The vocabulary gets a dense index in a seeded hash order (a random permutation, numbered without a
     single-partition window).  Each row takes the items at ``list_size`` consecutive indexes from a
-    seeded random start, so every draw is bounded work whatever the vocabulary size, and the lists
-    are regrouped on the row key.
+    seeded random start.  A vocabulary of at most ``max_broadcast`` items (counted first) is broadcast
+    as one array and read by index inside each row; a larger one is joined by index and the lists are
+    regrouped on the row key.  Either way every draw is bounded work.
     """
     vocab = vocabulary.select(F.col("ItemID").alias("v_item")).distinct()
     indexed = global_row_number(vocab, [F.xxhash64(F.col("v_item"), F.lit(seed)), F.col("v_item")], "v_idx", start=0)
-    size = indexed.select(F.count(F.lit(1))).scalar()
+    size = indexed.count()
+    start = F.pmod(F.xxhash64("SessionID", "ItemID", F.lit(seed)), F.lit(size))
+    if size == 0:
+        return rows.withColumn("AvailableItems", F.array(F.col("ItemID")))
+    if size <= max_broadcast:
+        # a scalar subquery: computed once, shipped with the task code, read by index in each row
+        vocab_arr = indexed.agg(F.transform(F.array_sort(F.collect_list(F.struct("v_idx", "v_item"))), lambda s: s["v_item"])).scalar()
+        drawn = F.transform(
+            F.sequence(F.lit(0), F.lit(list_size - 1)),
+            lambda j: F.element_at(F.col("_vocab"), (F.pmod(F.col("_start") + j, F.lit(size)) + 1).cast("int")),
+        )
+        picked = F.filter(F.array_distinct(drawn), lambda x: x != F.col("ItemID"))
+        return (
+            rows.withColumn("_vocab", vocab_arr)
+            .withColumn("_start", start)
+            .withColumn("AvailableItems", F.concat(F.slice(picked, 1, list_size - 1), F.array(F.col("ItemID"))))
+            .drop("_vocab", "_start")
+        )
     carried = [c for c in rows.columns if c not in ("SessionID", "ItemID")]
-    keyed = rows.withColumn("_start", F.pmod(F.xxhash64("SessionID", "ItemID", F.lit(seed)), size))
-    draws = keyed.select(
+    draws = rows.withColumn("_start", start).select(
         "SessionID", "ItemID", *carried, "_start", F.posexplode(F.sequence(F.lit(0), F.lit(list_size - 1))).alias("_j", "_off")
-    ).withColumn("v_idx", F.pmod(F.col("_start") + F.col("_off"), size))
+    ).withColumn("v_idx", F.pmod(F.col("_start") + F.col("_off"), F.lit(size)))
     picked = draws.join(indexed, "v_idx")
     grouped = picked.groupBy("SessionID", "ItemID").agg(
         *[F.any_value(c).alias(c) for c in carried],
