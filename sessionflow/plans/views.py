@@ -343,3 +343,16 @@ def holdout_evaluate_baselines(spark: SparkSession, base_dir: str, days_test: in
     co = B.recommend(rows, B.history_documents_cooccurrence(split), popular, size)
     knn = B.recommend(rows, B.train_session_cosine(split), popular, size)
     return B.rank_quality(pop, "most_popular").unionByName(B.rank_quality(co, "cooccurrence")).unionByName(B.rank_quality(knn, "item_knn"))
+
+# The session table without its randomly drawn candidate lists (which no SQL can restate).
+VIEW_SESSIONS_WITHOUT_CANDIDATES_SQL = f"""WITH {_INTERACTIONS_SQL},
+recent AS (SELECT * FROM inter WHERE Timestamp >= (SELECT max(Timestamp) FROM inter) - INTERVAL 16 DAY),
+kept AS (SELECT * FROM recent
+         WHERE ItemID IN (SELECT ItemID FROM recent GROUP BY 1 HAVING count(*) >= 5)
+           AND SessionID IN (SELECT SessionID FROM recent GROUP BY 1 HAVING count(*) >= 2)),
+o AS (SELECT *, row_number() OVER (PARTITION BY SessionID ORDER BY Timestamp, ItemID) AS step,
+             list(ItemID) OVER (PARTITION BY SessionID ORDER BY Timestamp, ItemID
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier FROM kept)
+SELECT SessionID, ItemID, Timestamp,
+       list_resize(list_reverse(earlier[1:10]), 10, 0) AS ItemIDHistory, 1 AS visit
+FROM o WHERE step >= 2"""
