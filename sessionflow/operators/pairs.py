@@ -6,7 +6,9 @@ Pair statistics are computed from the de-duplicated incidence ``(SessionID, Item
   self-join of the incidence on SessionID followed by a partially aggregated count; the join is a
   shuffle on SessionID whose skewed partitions (very long sessions) AQE splits, so no session's
   pairs are produced by one task, and the counts are combined map-side before the (a, b) shuffle.
-* ``total_ocr(a)``: pair rows starting at a = sum of dupla over b.
+* ``total_ocr(a)``: pair rows starting at a = sum of dupla over b, which equals the sum over a's
+  sessions of (distinct items in the session - 1); it is taken from the incidence in O(rows), so
+  the pair table is enumerated once per job, not a second time for the totals.
 * ``prob = dupla / total``.
 
 The positioned pair table of pair models only needs pairs at most ``max_rel`` positions apart,
@@ -43,9 +45,29 @@ def pair_counts(incidence: DataFrame) -> DataFrame:
     )
 
 
-def transition_probabilities(counts: DataFrame) -> DataFrame:
-    """Add total_ocr(a) = sum of dupla over b, and prob = dupla / total_ocr."""
-    totals = counts.groupBy("item_a").agg(F.sum("total_ocr_dupla").alias("total_ocr"))
+def item_pair_totals(incidence: DataFrame) -> DataFrame:
+    """(item_a, total_ocr): pair rows starting at each item, from distinct (SessionID, ItemID) rows.
+
+    total_ocr(a) = sum over sessions holding a of (distinct items of the session - 1); items whose
+    sessions hold nothing else have no pairs and no row.
+    """
+    sizes = incidence.groupBy("SessionID").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        incidence.join(sizes, "SessionID")
+        .groupBy(F.col("ItemID").alias("item_a"))
+        .agg(F.sum(F.col("_n") - 1).alias("total_ocr"))
+        .filter(F.col("total_ocr") > 0)
+    )
+
+
+def transition_probabilities(counts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Add total_ocr(a) and prob = dupla / total_ocr.
+
+    ``totals`` comes from :func:`item_pair_totals` when the incidence is at hand; without it the
+    totals are summed from the pair table (a maintained pair table has no incidence).
+    """
+    if totals is None:
+        totals = counts.groupBy("item_a").agg(F.sum("total_ocr_dupla").alias("total_ocr"))
     return counts.join(totals, "item_a").select(
         "item_a",
         "item_b",
@@ -55,14 +77,20 @@ def transition_probabilities(counts: DataFrame) -> DataFrame:
     )
 
 
-def top_neighbours(probs: DataFrame, k: int = 10) -> DataFrame:
-    """Up to k items b per item_a with the largest dupla, ties smaller b first (a window group limit:
-    Spark keeps at most k rows per key on the map side before the shuffle)."""
+def top_neighbours(counts: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
+    """Up to k items b per item_a with the largest dupla, ties smaller b first, with their prob.
+
+    The rank filter is a window group limit (Spark keeps at most k rows per key on the map side
+    before the shuffle), and the totals are joined to the k kept rows only, not to every pair.
+    """
     w = Window.partitionBy("item_a").orderBy(F.col("total_ocr_dupla").desc(), F.col("item_b"))
-    return (
-        probs.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("item_a", F.col("rank").cast("int").alias("rank"), "item_b", "total_ocr_dupla", "prob")
+    top = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.join(totals, "item_a").select(
+        "item_a",
+        F.col("rank").cast("int").alias("rank"),
+        "item_b",
+        F.col("total_ocr_dupla").cast("long").alias("total_ocr_dupla"),
+        (F.col("total_ocr_dupla") / F.col("total_ocr")).alias("prob"),
     )
 
 
@@ -95,7 +123,8 @@ def pair_graph(sessions: DataFrame, min_count: int = 3, max_rel: int = 3, max_po
     One row per (item_a, item_b, relative_pos); session_id / session_time of the row whose session has
     the earliest (session_time, session_id).
     """
-    stats = transition_probabilities(pair_counts(sessions.select("SessionID", "ItemID"))).filter(F.col("total_ocr_dupla") >= min_count)
+    incidence = sessions.select("SessionID", "ItemID")
+    stats = transition_probabilities(pair_counts(incidence), item_pair_totals(incidence)).filter(F.col("total_ocr_dupla") >= min_count)
     rows = near_pairs(positioned(sessions), max_rel, max_pos_a)
     kept = rows.join(stats, ["item_a", "item_b"])
     return kept.groupBy("item_a", "item_b", "relative_pos").agg(

@@ -59,19 +59,20 @@ def compare_split_item_coverage(spark: SparkSession, base_dir: str, days_test: i
     return I.split_item_coverage(split_train_test_by_time(spark, base_dir, days_test))
 
 
-def _all_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    incidence = I.dedup_earliest(_views(spark, base_dir)).select("SessionID", "ItemID")
-    return P.pair_counts(incidence)
+def _incidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.dedup_earliest(_views(spark, base_dir)).select("SessionID", "ItemID")
 
 
 def item_transition_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Co-session pair counts over the whole log and each item's transition shares."""
-    return P.transition_probabilities(_all_pair_counts(spark, base_dir))
+    incidence = _incidence(spark, base_dir)
+    return P.transition_probabilities(P.pair_counts(incidence), P.item_pair_totals(incidence))
 
 
 def top_co_viewed_items(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For every item, the k items most often viewed in the same session."""
-    return P.top_neighbours(item_transition_probabilities(spark, base_dir), k)
+    incidence = _incidence(spark, base_dir)
+    return P.top_neighbours(P.pair_counts(incidence), P.item_pair_totals(incidence), k)
 
 
 def _window_counts(spark: SparkSession, base_dir: str, days: int = PAIR_DAYS) -> DataFrame:
@@ -112,8 +113,7 @@ def build_item_pair_graph(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def item_cosine_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Item-item cosine over session incidence (shared sessions / sqrt(sessions(a) * sessions(b)))."""
-    incidence = I.dedup_earliest(_views(spark, base_dir)).select("SessionID", "ItemID")
-    return cosine_from_incidence(incidence)
+    return cosine_from_incidence(_incidence(spark, base_dir))
 
 
 def cosine_from_incidence(incidence: DataFrame) -> DataFrame:
