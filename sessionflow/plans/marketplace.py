@@ -260,6 +260,7 @@ def value_dictionaries(spark: SparkSession, base_dir: str) -> DataFrame:
     number, so no dictionary is sorted inside one task.
     """
     numbered = global_row_number(_dictionary_values(spark, base_dir), ["dictionary", "value"], "_g")
+    # one row per dictionary name: a fixed handful, safe to broadcast at any scale
     first = numbered.groupBy("dictionary").agg(F.min("_g").alias("_f"))
     return numbered.join(F.broadcast(first), "dictionary").select(
         "dictionary", "value", (F.col("_g") - F.col("_f") + 1).cast("int").alias("idx")

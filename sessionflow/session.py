@@ -36,8 +36,9 @@ def get_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.  Only when it is
-    unset (local runs, tests) a fresh local folder is created and registered.
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is; a cluster session
+    without it is an error, because a machine-local folder would not survive the loss of an executor.
+    Only a local-mode session without the setting (local runs, tests) gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="sessionflow-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
