@@ -172,7 +172,11 @@ def instant_runoff_fusion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_submission_lists(spark: SparkSession, base_dir: str, out_dir: str | None = None, limit: float = RERANK_LIMIT,
                             size: int = SUBMISSION_SIZE) -> DataFrame:
-    """Borda-fused, domain re-ranked lists padded with 0 to ``size``; when writing, the positional text file."""
+    """Borda-fused, domain re-ranked lists padded with 0 to ``size``; when writing, the positional text file.
+
+    The text is written from a range-partitioned sort by session_line: its part files, taken in name
+    order, are the ordered file, and no single task writes all lines.
+    """
     borda = FU.fuse(_lists(spark, base_dir)).filter(F.col("method") == "borda").select("session_line", "items")
     with_dom = R.with_domains(borda, _items(spark, base_dir)).withColumn("_s", R.domain_share("items", "domains"))
     moved = rerank_lists(with_dom, limit, size)
@@ -180,7 +184,7 @@ def export_submission_lists(spark: SparkSession, base_dir: str, out_dir: str | N
     out = _out(spark, out_dir)
     if out:
         lines = sub.orderBy("session_line").select(F.array_join(F.transform("items", lambda x: x.cast("string")), ",").alias("line"))
-        write_lines(lines.coalesce(1), f"{out}/submission", "line")
+        write_lines(lines, f"{out}/submission", "line")
     return sub
 
 

@@ -39,3 +39,10 @@ def write_json_reports(df: DataFrame, path: str) -> str:
     """One JSON object per row (metric reports)."""
     df.write.mode("overwrite").json(path)
     return path
+
+
+def write_vectors_text(df: DataFrame, path: str, key: str = "item", vector: str = "vector") -> str:
+    """Embedding matrix as tab-separated text: the key, then the vector's numbers, one row per line."""
+    line = F.concat_ws("\t", F.col(key).cast("string"), F.array_join(F.transform(vector, lambda x: x.cast("string")), "\t"))
+    df.filter(F.col(vector).isNotNull()).select(line.alias("value")).write.mode("overwrite").text(path)
+    return path

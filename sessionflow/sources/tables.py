@@ -7,6 +7,7 @@ the columns a job selects (Catalyst prunes them from ``ReadSchema``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EVENT = T.StructType(
@@ -138,3 +139,37 @@ def read_csv_header(spark: SparkSession, path: str, schema: T.StructType, sep: s
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """JSON-lines files (nested histories, catalogue) read with a declared schema."""
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+
+
+def read_vectors_text(spark: SparkSession, path: str, key: str = "item") -> DataFrame:
+    """Tab-separated embedding text (key, then numbers) as ``(key bigint, vector array<float>)``."""
+    parts = F.split(F.col("value"), "\t")
+    return spark.read.text(path).filter(F.length("value") > 0).select(
+        parts[0].cast("bigint").alias(key), F.slice(parts, 2, F.size(parts) - 1).cast("array<float>").alias("vector")
+    )
+
+
+def read_csv_with_arrays(spark: SparkSession, path: str, schema: T.StructType, header: bool = True, sep: str = ",") -> DataFrame:
+    """A CSV folder whose array / struct columns hold JSON text, parsed back into ``schema``'s types.
+
+    Empty text values read back as null, as CSV cannot tell them apart.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(text_schema).option("header", str(header).lower()).option("sep", sep).csv(path)
+    cols = []
+    for f in schema.fields:
+        nested = isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))
+        cols.append((F.from_json(F.col(f.name), f.dataType) if nested else F.col(f.name).cast(f.dataType)).alias(f.name))
+    return raw.select(*cols)
+
+
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+    """JSON record files found anywhere below ``path`` (one object per file when multi-line), with the
+    file each record came from."""
+    return (
+        spark.read.schema(schema)
+        .option("multiLine", str(multiline).lower())
+        .option("recursiveFileLookup", "true")
+        .json(path)
+        .withColumn("source_file", F.col("_metadata.file_path"))
+    )

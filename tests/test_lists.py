@@ -104,3 +104,16 @@ def test_random_is_permutation(spark, sf001):
     assert all(len(v) == len(set(v)) for v in got.values())
     again = {r["session_line"]: list(r["items"]) for r in L.rank_random(spark, sf001).collect()}
     assert again == got
+
+
+def test_submission_file_is_ordered_by_line(spark, sf001, tmp_path):
+    import glob
+    import os
+
+    out = str(tmp_path / "out")
+    sub = L.export_submission_lists(spark, sf001, out_dir=out)
+    want = [",".join(str(x) for x in r["items"]) for r in sub.orderBy("session_line").collect()]
+    parts = sorted(glob.glob(os.path.join(out, "submission", "part-*")))
+    got = [line.rstrip("\n") for p in parts for line in open(p)]
+    assert got == want
+    assert all(len(line.split(",")) == 10 for line in got)
