@@ -11,6 +11,9 @@ Pair statistics are computed from the de-duplicated incidence ``(SessionID, Item
   the pair table is enumerated once per job, not a second time for the totals.
 * ``prob = dupla / total``.
 
+Reach sets of several hops are unions of neighbour sets; they are kept as bitmaps and ORed, so a
+hub item's walks are never enumerated as rows.
+
 The positioned pair table of pair models only needs pairs at most ``max_rel`` positions apart,
 so it is built by a bounded equi-join on (SessionID, position), never by enumerating all pairs.
 """
@@ -20,7 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.functions import bitsets as B
 from sessionflow.operators import interactions as I
+from sessionflow.operators.ordering import global_row_number
+from sessionflow.operators.sessions import MAX_BROADCAST_VOCABULARY
 from sessionflow.session import checkpoint_dir
 
 
@@ -154,26 +160,51 @@ def neighbour_sets(counts: DataFrame, min_support: int = 1) -> DataFrame:
     )
 
 
-def khop_reachable(counts: DataFrame, depth: int = 1, min_support: int = 1) -> DataFrame:
+def khop_reachable(counts: DataFrame, depth: int = 1, min_support: int = 1,
+                   max_broadcast: int = MAX_BROADCAST_VOCABULARY) -> DataFrame:
     """Items reachable by a walk of 1 .. depth + 1 co-session edges (may include the item itself).
 
-    Breadth-first: the frontier of hop h+1 is (reached at hop h) joined with the edge list on the
-    middle item, de-duplicated; each hop is checkpointed to the shared checkpoint folder to cut
-    lineage.  Work per hop is bounded by the reached pairs, never items x items up front.
+    Items get dense ids in ascending item order and every reach set is kept as bitmaps
+    ``(item, bucket, bm)``.  A hop ORs, per item, the neighbour bitmaps of the items it reached last
+    (``bitmap_or_agg``, partially aggregated before the shuffle), so the walks of a hub item are
+    never produced as rows: the exchanged volume is bounded by edges x buckets, not by the sum of
+    squared degrees.  The next frontier is the set difference with the previous reach, read back as
+    ids; each hop is checkpointed to the shared checkpoint folder.  Ids map back to items through a
+    vocabulary array of at most ``max_broadcast`` entries (counted first), else by a join.
     """
     checkpoint_dir(counts.sparkSession)
     edges = counts.filter(F.col("total_ocr_dupla") >= min_support).select(F.col("item_a").alias("src"), F.col("item_b").alias("dst")).distinct()
-    reached = edges.select(F.col("src").alias("item"), F.col("dst").alias("other"))
-    frontier = reached
-    for _ in range(depth):
-        hop = edges.select(F.col("src").alias("_mid"), F.col("dst").alias("other"))
-        step = frontier.select("item", F.col("other").alias("_mid")).join(hop, "_mid").select("item", "other")
-        new = step.distinct().join(reached, ["item", "other"], "left_anti")
-        new = new.checkpoint(eager=True)
-        reached = reached.unionByName(new).checkpoint(eager=True)
-        frontier = new
-    return (
-        reached.groupBy("item")
-        .agg(F.array_sort(F.collect_set("other")).alias("reachable"))
-        .withColumn("n_reachable", F.size("reachable").cast("int"))
+    ids = global_row_number(edges.select(F.col("src").alias("item")).distinct(), ["item"], "id", start=1)
+    e = (
+        edges.join(ids.select(F.col("item").alias("src"), F.col("id").alias("s")), "src")
+        .join(ids.select(F.col("item").alias("dst"), F.col("id").alias("t")), "dst")
+        .select("s", "t")
+        .checkpoint(eager=True)
+    )
+    neighbours = e.groupBy(F.col("s").alias("mid"), B.bucket_of("t").alias("bucket")).agg(B.bitmap_of("t").alias("bm"))
+    reached = neighbours.withColumnRenamed("mid", "item").checkpoint(eager=True)
+    frontier = e.select(F.col("s").alias("item"), F.col("t").alias("mid"))
+    for hop in range(depth):
+        step = frontier.join(neighbours, "mid").select("item", "bucket", "bm")
+        grown = reached.unionByName(step).groupBy("item", "bucket").agg(B.union_of("bm").alias("bm")).checkpoint(eager=True)
+        if hop < depth - 1:
+            fresh = grown.join(reached.withColumnRenamed("bm", "_old"), ["item", "bucket"], "left")
+            frontier = fresh.select("item", F.explode(B.member_ids("bucket", "bm", F.col("_old"))).alias("mid")).checkpoint(eager=True)
+        reached = grown
+    members = reached.select(F.col("item").alias("_src"), "bucket", B.member_ids("bucket", "bm").alias("_ids"))
+    size = ids.count()
+    if size <= max_broadcast:
+        # a scalar subquery: the id -> item array is computed once and read by index in every row
+        vocab = ids.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "item"))), lambda s: s["item"])).scalar()
+        parts = members.withColumn("_v", vocab).select(
+            "_src", "bucket", F.transform("_ids", lambda i: F.element_at(F.col("_v"), i.cast("int"))).alias("_items")
+        )
+        grouped = parts.groupBy("_src").agg(
+            F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "_items"))), lambda s: s["_items"])).alias("reachable")
+        )
+    else:
+        flat = members.select("_src", F.explode("_ids").alias("id")).join(ids, "id")
+        grouped = flat.groupBy("_src").agg(F.array_sort(F.collect_list("item")).alias("reachable"))
+    return grouped.join(ids.select(F.col("id").alias("_src"), "item"), "_src").select(
+        "item", "reachable", F.size("reachable").cast("int").alias("n_reachable")
     )

@@ -44,3 +44,57 @@ def test_session_index(spark, sf001):
 
 def test_session_folds(spark, sf001):
     assert_same(V.assign_session_folds(spark, sf001), sf001, V.SESSION_FOLDS_SQL)
+
+
+def _walk_reach(edges, depth):
+    adj = {}
+    for a, b in edges:
+        adj.setdefault(a, set()).add(b)
+        adj.setdefault(b, set()).add(a)
+    out = {}
+    for item in adj:
+        reached, frontier = set(adj[item]), set(adj[item])
+        for _ in range(depth):
+            frontier = {y for x in frontier for y in adj[x]}
+            reached |= frontier
+        out[item] = sorted(reached)
+    return out
+
+
+def _counts(spark, edges):
+    rows = [(a, b, 1) for a, b in edges] + [(b, a, 1) for a, b in edges]
+    return spark.createDataFrame(rows, "item_a bigint, item_b bigint, total_ocr_dupla long")
+
+
+def test_khop_small_graphs_brute_force(spark):
+    from sessionflow.operators.pairs import khop_reachable
+
+    example = [(10, 20), (10, 30), (20, 30), (30, 40)]
+    got = {r["item"]: list(r["reachable"]) for r in khop_reachable(_counts(spark, example), 1).collect()}
+    assert got == {i: [10, 20, 30, 40] for i in (10, 20, 30, 40)}
+    # a path with a pendant pair, negative and very large ids, a hub; depth 0 gives the neighbour sets
+    odd = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (-7, 8), (2**40, 1), (100, 101), (100, 102), (100, 103), (103, 104)]
+    for depth in (0, 1, 2, 3):
+        for limit in (10, 0):
+            df = khop_reachable(_counts(spark, odd), depth, max_broadcast=limit)
+            got = {r["item"]: (list(r["reachable"]), r["n_reachable"]) for r in df.collect()}
+            want = _walk_reach(odd, depth)
+            assert got == {k: (v, len(v)) for k, v in want.items()}, (depth, limit)
+
+
+def test_khop_reach_spans_bitmap_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from sessionflow.operators.pairs import khop_reachable
+
+    # a cycle of 70000 items: ids fill three bitmap buckets and the items next to the wrap-around
+    # reach ids in the first and the last bucket
+    n = 70000
+    ring = spark.range(0, n).select(F.col("id").alias("item_a"), ((F.col("id") + 1) % n).alias("item_b"), F.lit(1).cast("long").alias("total_ocr_dupla"))
+    counts = ring.unionByName(ring.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "total_ocr_dupla"))
+    df = khop_reachable(counts, 1)
+    stats = df.agg(F.count(F.lit(1)), F.min("n_reachable"), F.max("n_reachable")).first()
+    assert tuple(stats) == (n, 5, 5)
+    got = {r["item"]: list(r["reachable"]) for r in df.filter(F.col("item").isin(0, 1, 32767, 32768, n - 1)).collect()}
+    for i, reach in got.items():
+        assert reach == sorted((i + d) % n for d in (-2, -1, 0, 1, 2)), i
