@@ -29,11 +29,12 @@ def test_negatives_are_exact_and_excluded(spark):
     graph, edges, links = _graph_and_edges(spark)
     want = _brute_candidates([tuple(r) for r in graph.collect()], links)
     for size in (1, 3, 2000):
-        got = {(r[0], r[1]): list(r[2]) for r in PM.triplet_negatives(graph, edges, size).collect()}
-        for key, cands in want.items():
-            negs = got.get(key, [])
-            assert len(negs) == len(set(negs)) == min(size, len(cands)), (size, key)
-            assert set(negs) <= cands
+        for limit in (1000, 0):
+            got = {(r[0], r[1]): list(r[2]) for r in PM.triplet_negatives(graph, edges, size, max_broadcast=limit).collect()}
+            for key, cands in want.items():
+                negs = got.get(key, [])
+                assert len(negs) == len(set(negs)) == min(size, len(cands)), (size, limit, key)
+                assert set(negs) <= cands
     assert PM.negatives_violations(PM.triplet_negatives(graph, edges, 5), edges).count() == 0
 
 
