@@ -4,9 +4,10 @@ Documents are indexed in shards of bounded size.  A shard keeps its documents in
 postings of every term.  The statistics in a score are those of the whole collection, so scores of different shards
 compare and their best hits merge exactly.
 
-In a shard, documents stand in blocks of ``BLOCK``.  The largest part that each query term can add in a block bounds
-what any document there can score.  The blocks with the highest bounds are scored first; blocks whose bound is under
-the k-th best score so far, over all shards that the task has seen, are skipped whole.
+In a shard, documents stand in blocks of ``BLOCK``.  Terms that many of them hold add little each, and the largest
+part that each can add in a block bounds what they add to any document there.  A query first adds up its rarer
+terms, whose postings are short.  Only where that sum and the block's bound together reach the k-th best score so
+far, over all shards that the task has seen, are the common terms looked up.
 
 Queries come in batches of bounded size, each a pass over the index.
 """
@@ -31,7 +32,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_BYTES = 16 << 20
 BATCH_TERMS = 4_000_000
-BLOCK = 32
+BLOCK = 2
+#: a term is common if at least one of so many documents of a shard holds it
+COMMON = 16
+#: queries whose bounds are computed together
+CHUNK = 256
+#: decimals of a score; documents with equal texts get equal scores whatever the order of summing
+DECIMALS = 6
 K1, B = 1.2, 0.75
 
 INDEX = "ids array<bigint>, lengths binary, terms binary, starts binary, rows binary, counts binary, words long"
@@ -109,38 +116,51 @@ class Shard:
         here = terms[at] == batch.vocabulary if len(terms) else np.zeros(len(at), bool)
         first, end = (np.where(here, starts[at + k] if len(terms) else 0, 0) for k in (0, 1))
         use = ranges(first, end)
-        self.rows, counts = read("rows", np.int32)[use], read("counts", np.int32)[use]
-        length = read("lengths", np.int64)[self.rows]
-        self.parts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / batch.mean_length))
-        # runs of one term's postings within one block of documents
-        ends = np.cumsum(end - first)
-        term = np.repeat(np.arange(len(at)), end - first)
-        block = self.rows // BLOCK
-        new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])])) if len(term) else np.zeros(0, int)
-        self.run_starts, self.run_ends = new, np.append(new[1:], len(term))
-        self.run_blocks = block[new]
-        self.run_most = np.maximum.reduceat(self.parts, new) if len(new) else np.zeros(0)
-        self.term_runs = np.searchsorted(new, np.concatenate([[0], ends]))
-        self.blocks = len(self.ids) // BLOCK + 1
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        self.documents, self.first, self.end = len(self.ids), first, end
+        rows, counts, lengths = read("rows", np.int32), read("counts", np.int32), read("lengths", np.int64)
+        self.rows = rows
+        self.parts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / batch.mean_length))
+        # common terms as columns of a table of all documents, with the largest part in each block
+        common = np.flatnonzero((end - first) * COMMON >= self.documents)
+        self.column = np.full(len(at), -1)
+        self.column[common] = np.arange(len(common))
+        self.blocks = -(-self.documents // BLOCK)
+        self.common = np.zeros((self.blocks * BLOCK, len(common)))
+        use = ranges(first[common], end[common])
+        self.common[rows[use], np.repeat(np.arange(len(common)), (end - first)[common])] = self.parts[use]
+        self.most = self.common.reshape(self.blocks, BLOCK, len(common)).max(1)
+
+    def bounds(self, batch: Batch, queries: range) -> np.ndarray:
+        """The most that common terms can add to each query in each block, queries x blocks."""
+        terms = batch.terms[batch.starts[queries.start] : batch.starts[queries.stop]]
+        query = np.repeat(np.arange(len(queries)), np.diff(batch.starts[queries.start : queries.stop + 1]))
+        column = self.column[terms]
+        weights = np.zeros((len(queries), self.most.shape[1]))
+        weights[query[column >= 0], column[column >= 0]] = batch.weights[terms[column >= 0]]
+        return weights @ self.most.T
+
+    def best(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
         """(ids, scores) of the documents that can be among the best ``k``, if others have ``least`` already."""
-        first, end = self.term_runs[terms], self.term_runs[terms + 1]
-        runs, weight = ranges(first, end), np.repeat(weights, end - first)
-        bound = np.bincount(self.run_blocks[runs], weight * self.run_most[runs], self.blocks) * (1 + 1e-9)
-        scores, open_blocks = np.zeros(self.blocks * BLOCK), bound > 0
-        # the most promising blocks first: their scores close most of the others
-        leading = np.zeros(self.blocks, bool)
-        leading[np.argsort(-bound, kind="stable")[: max(1, 2 * k // BLOCK)]] = True
-        for chosen in (leading, ~leading):
-            live = (chosen & open_blocks & (bound >= least))[self.run_blocks[runs]]
-            a, b = self.run_starts[runs[live]], self.run_ends[runs[live]]
-            use = ranges(a, b)
-            scores += np.bincount(self.rows[use], np.repeat(weight[live], b - a) * self.parts[use], len(scores))
-            if len(scores) > k:
+        column = self.column[terms]
+        rare, common = column < 0, column[column >= 0]
+        first, end = self.first[terms[rare]], self.end[terms[rare]]
+        use = ranges(first, end)
+        found = np.bincount(self.rows[use], np.repeat(weights[rare], end - first) * self.parts[use], self.documents)
+        weights = weights[~rare]
+        bound = found + np.repeat(bounds, BLOCK)[: self.documents] + 10.0**-DECIMALS
+        hits, scores = np.zeros(0, int), np.zeros(0)
+        # the most promising documents first: their scores rule out most of the others
+        for size in (k, 8 * k, self.documents):
+            more = np.flatnonzero(bound >= least)
+            if len(more) > size:
+                more = more[np.argpartition(-bound[more], size)[:size]]
+            hits = np.concatenate([hits, more])
+            scores = np.concatenate([scores, np.round(found[more] + self.common[more[:, None], common] @ weights, DECIMALS)])
+            bound[more] = -1
+            if len(scores) >= k:
                 least = max(least, np.partition(scores, -k)[-k])
-        hits = np.flatnonzero((scores > 0) & (scores >= least))
-        return self.ids[hits], scores[hits]
+        good = (scores > 0) & (scores >= least)
+        return self.ids[hits[good]], scores[good]
 
 
 def query_batches(queries: DataFrame, id_column: str, text_column: str) -> Iterator[Batch]:
@@ -208,13 +228,15 @@ def searcher(shared, k: int):
         for rows in batches:
             for row in range(rows.num_rows):
                 shard = Shard(rows.slice(row, 1).to_pylist()[0], batch)
-                for q, (a, b) in enumerate(zip(batch.starts, batch.starts[1:])):
-                    ids, scores = best.get(q, (np.zeros(0, np.int64), np.zeros(0)))
-                    terms = batch.terms[a:b]
-                    more_ids, more = shard.best(terms, batch.weights[terms], k, scores[-1] if len(scores) == k else 0.0)
-                    ids, scores = np.concatenate([ids, more_ids]), np.concatenate([scores, more])
-                    first = np.lexsort((ids, -scores))[:k]
-                    best[q] = ids[first], scores[first]
+                for start in range(0, len(batch.ids), CHUNK):
+                    queries = range(start, min(start + CHUNK, len(batch.ids)))
+                    for q, bounds in zip(queries, shard.bounds(batch, queries)):
+                        ids, scores = best.get(q, (np.zeros(0, np.int64), np.zeros(0)))
+                        terms = batch.terms[batch.starts[q] : batch.starts[q + 1]]
+                        more_ids, more = shard.best(terms, batch.weights[terms], bounds, k, scores[-1] if len(scores) == k else 0.0)
+                        ids, scores = np.concatenate([ids, more_ids]), np.concatenate([scores, more])
+                        first = np.lexsort((ids, -scores))[:k]
+                        best[q] = ids[first], scores[first]
         for q, (ids, scores) in best.items():
             if len(ids):
                 yield pa.RecordBatch.from_arrays([pa.array([batch.ids[q]] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], ["query_id", "doc_id", "score"])
