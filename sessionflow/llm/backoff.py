@@ -30,7 +30,7 @@ from sessionflow.llm.tables import stored, text_or_empty
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 #: bits at the end of an n-gram's hash that hold its length
 LENGTH_BITS = np.uint64(3)
 END = 0
@@ -74,6 +74,16 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, their first bytes first: most of these are 0 and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(columns.T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
 def part_starts(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each of ``parts`` equal ranges of hashes begins in the sorted keys, and their end."""
     return np.searchsorted(keys, np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)).tolist()
@@ -91,10 +101,10 @@ def list_grams(order: int, parts: int):
         counts[grams.keys == 0] = 0
         starts = [0, *part_starts(grams.keys, parts), len(grams.keys)]
         cut = list(zip(starts, starts[1:]))
-        counts = counts.astype("<i8")
+        counts = counts.astype("<i4")
         return pa.table({
             "block": pa.array([block["block"][0].as_py()] * parts, pa.int64()), "part": pa.array(range(parts), pa.int64()),
-            "keys": pa.array([grams.keys[a:b].tobytes() for a, b in cut], pa.binary()), "counts": pa.array([counts[a:b].tobytes() for a, b in cut], pa.binary()),
+            "keys": pa.array([packed(grams.keys[a:b]) for a, b in cut], pa.binary()), "counts": pa.array([counts[a:b].tobytes() for a, b in cut], pa.binary()),
         })
 
     return listed
@@ -102,8 +112,8 @@ def list_grams(order: int, parts: int):
 
 def add_up(part: pa.Table) -> pa.Table:
     """Training counts of all blocks for the n-grams that each block listed, and this part's words and different words."""
-    keys = [np.frombuffer(x.as_py(), np.uint64) for x in part["keys"]]
-    counts = np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in part["counts"]])
+    keys = [unpacked(x.as_py()) for x in part["keys"]]
+    counts = np.concatenate([np.frombuffer(x.as_py(), "<i4") for x in part["counts"]])
     different, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(place, counts, len(different)).astype(np.int64)
     words = sums[different & np.uint64(7) == 1]
