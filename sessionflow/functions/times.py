@@ -25,18 +25,14 @@ def epoch_ms_to_second(ms) -> Column:
 
 
 def parse_iso_zoned(text) -> Column:
-    """ISO-8601 text with milliseconds and a zone ('-0400', 'Z', '+00:00'); null when not such a valid time."""
+    """ISO-8601 text with a zone and any or no fraction of a second ('-0400', 'Z', '+00:00'); null when not such a valid time."""
     t = _col(text)
     return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXX")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
+        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX")),
+        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")),
     )
 
 
 def whole_seconds(ts) -> Column:
     """Epoch seconds of a timestamp with the fraction dropped."""
     return F.unix_timestamp(_col(ts))
-
-
-def floor_minutes_between(later, earlier) -> Column:
-    return F.floor((whole_seconds(later) - whole_seconds(earlier)) / F.lit(60)).cast("long")

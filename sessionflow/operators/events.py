@@ -44,25 +44,20 @@ def explode_sessions(lines: DataFrame) -> DataFrame:
     after the line's latest parsed time and carries item_bought as text.  Per-line work only: no
     shuffle.
     """
-    events = lines.select(
-        F.col("line_no").alias("session_id"),
-        F.posexplode("user_history").alias("_p", "e"),
-    ).select(
-        "session_id",
-        (F.col("_p") + 1).cast("int").alias("event_pos"),
-        parse_iso_zoned(F.col("e.event_timestamp")).alias("event_timestamp"),
-        F.col("e.event_info").alias("event_info"),
-        F.col("e.event_type").alias("event_type"),
+    parsed = F.transform(
+        "user_history",
+        lambda e, i: F.struct(
+            (i + 1).cast("int").alias("event_pos"), parse_iso_zoned(e["event_timestamp"]).alias("event_timestamp"),
+            e["event_info"].alias("event_info"), e["event_type"].alias("event_type"),
+        ),
     )
-    latest = F.array_max(F.transform("user_history", lambda e: parse_iso_zoned(e["event_timestamp"])))
-    buys = lines.filter(F.size("user_history") > 0).select(
-        F.col("line_no").alias("session_id"),
-        F.lit(0).alias("event_pos"),
-        (latest + F.expr(f"INTERVAL {PURCHASE_DELAY_SECONDS} SECONDS")).alias("event_timestamp"),
-        F.col("item_bought").cast("string").alias("event_info"),
-        F.lit("buy").alias("event_type"),
+    latest = F.array_max(F.transform("events", lambda e: e["event_timestamp"]))
+    buy = F.struct(
+        F.lit(0).alias("event_pos"), (latest + F.expr(f"INTERVAL {PURCHASE_DELAY_SECONDS} SECONDS")).alias("event_timestamp"),
+        F.col("item_bought").cast("string").alias("event_info"), F.lit("buy").alias("event_type"),
     )
-    return events.unionByName(buys)
+    lines = lines.where(F.size("user_history") > 0).select(F.col("line_no").alias("session_id"), "item_bought", parsed.alias("events"))
+    return lines.select("session_id", F.inline(F.concat("events", F.array(buy))))
 
 
 def unparsable_timestamps(lines: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def evaluate_rank_lists(spark: SparkSession, base_dir: str, out_dir: str | None
         metrics = spark.read.parquet(f"{out}/list_metrics")
     report = R.model_report(metrics)
     if out:
-        write_json_reports(report.repartition("model"), f"{out}/model_reports")
+        write_json_reports(report, f"{out}/model_reports", "model")
     return report
 
 

@@ -665,65 +665,3 @@ def sample_domain_balanced_views(spark: SparkSession, base_dir: str, n_views: in
     chosen = drawn.select("session_id", "event_pos", "event_type").unionByName(buys.select("session_id", "event_pos", "event_type"))
     val = _uniform("session_id", "event_pos", seed=seed + 1) < F.lit(val_share)
     return chosen.withColumn("set", F.when(val, F.lit("val")).otherwise(F.lit("train")))
-
-
-def build_session_features(spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 10, text_len: int = 10) -> DataFrame:
-    """The per-event feature table of marketplace histories, for model training.
-
-    One pass of windows over session_id (one Exchange) computes step, gaps, lags, the latest earlier
-    view with its attributes, running price statistics, the last search, the recent item history
-    and the recent text; the catalogue arrives by one join, dictionary ids and per-history summaries
-    by joins on small keyed tables.  When writing, the table is written as Parquet.
-    """
-    items = _items(spark, base_dir)
-    dicts = value_dictionaries(spark, base_dir)
-    enc_items = encode_items(items, dicts).select(
-        F.col("item_id").alias("item"), F.col("price").alias("_price"), F.col("domain_id").alias("_domain"), F.col("title").alias("_title"),
-        "category_idx", "condition_idx", "domain_idx",
-    )
-    ev = _timed(spark, base_dir).join(enc_items, "item", "left")
-    view = F.col("is_view")
-    ev = ev.select(
-        "*",
-        F.when(view, F.col("_price")).alias("price"),
-        F.when(view, F.col("_domain")).alias("domain"),
-        F.when(F.col("event_type") == "search", F.col("event_info")).when(view, F.col("_title")).alias("_text"),
-    )
-    w = E.session_order()
-    before = E.before()
-    secs = F.unix_timestamp("event_timestamp")
-    vstruct = F.when(view, F.struct(F.col("item").alias("i"), F.col("domain").alias("d"), F.col("price").alias("p")))
-    feats = ev.select(
-        "session_id", "event_pos", "event_type", "event_timestamp", "item", "price", "category_idx", "condition_idx", "domain_idx",
-        F.when(F.col("event_type") == "view", F.lit(1)).otherwise(F.lit(0)).alias("is_click"),
-        F.row_number().over(w).cast("int").alias("step"),
-        F.coalesce(F.floor((secs - F.lag(secs).over(w)) / 60), F.lit(0)).cast("long").alias("gap_minutes"),
-        F.floor((secs - F.lit(ABS_MINUTES_EPOCH)) / 60).cast("long").alias("abs_minutes"),
-        F.lag("event_type").over(w).alias("prev_type"),
-        F.last(vstruct, ignorenulls=True).over(before).alias("_pv"),
-        F.count(F.when(view, F.col("price"))).over(before).cast("int").alias("n_prev_prices"),
-        F.min(F.when(view, F.col("price"))).over(before).alias("min_prev_price"),
-        F.max(F.when(view, F.col("price"))).over(before).alias("max_prev_price"),
-        round_half_up(F.avg(F.when(view, F.col("price"))).over(before), 4).alias("mean_prev_price"),
-        F.last(F.when((F.col("event_type") == "search") & F.col("event_info").isNotNull(), F.col("event_info")), ignorenulls=True).over(before).alias(
-            "last_search"
-        ),
-        F.collect_list(F.when(view, F.col("item"))).over(w.rowsBetween(-n, -1)).alias("_recent"),
-        F.last("_text", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_last_text"),
-    )
-    feats = feats.withColumn("cum_minutes", F.sum("gap_minutes").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
-    feats = feats.select(
-        "*",
-        F.col("_pv.i").alias("prev_item"),
-        F.col("_pv.d").alias("prev_domain"),
-        F.col("_pv.p").alias("prev_price"),
-        F.slice(F.concat(F.reverse("_recent"), F.array_repeat(F.lit(-1).cast("long"), n)), 1, n).alias("item_history"),
-        TX.padded_tokens("_last_text", text_len).alias("last_text_tokens"),
-    ).drop("_pv", "_recent", "_last_text")
-    summary = history_mode_features(spark, base_dir)
-    table = feats.join(summary, "session_id", "left")
-    out = _out(spark, out_dir)
-    if out:
-        write_table(table, f"{out}/session_features")
-        return spark.read.parquet(f"{out}/session_features")
-    return table

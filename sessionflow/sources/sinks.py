@@ -35,9 +35,9 @@ def write_lines(df: DataFrame, path: str, column: str) -> str:
     return path
 
 
-def write_json_reports(df: DataFrame, path: str) -> str:
-    """One JSON object per row (metric reports)."""
-    df.write.mode("overwrite").json(path)
+def write_json_reports(df: DataFrame, path: str, of: str) -> str:
+    """Metric reports, one JSON object per row, in one file for each value of the column ``of``."""
+    df.withColumn("report", F.col(of)).repartition("report").write.mode("overwrite").partitionBy("report").json(path)
     return path
 
 

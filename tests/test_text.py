@@ -1,16 +1,20 @@
-import re
 import unicodedata
 from collections import Counter
 
-from sessionflow.functions.text import CHAR_ALPHABET
+from pyspark.sql import functions as F
+
+from sessionflow.functions.text import CHAR_ALPHABET, tokens
+from sessionflow.functions.times import parse_iso_zoned
 from sessionflow.plans import marketplace as M
 from tests.helpers import duck
 
 
 def ref_tokens(text):
     s = "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.combining(ch)).lower()
-    s = re.sub(r"<!--?.*?-->", "", s)
-    s = re.sub(r"[^a-z]+", " ", s)
+    while "<!--" in s and "-->" in s[s.index("<!--") + 4 :]:
+        start = s.index("<!--")
+        s = s[:start] + s[s.index("-->", start + 4) + 3 :]
+    s = "".join(ch if ch.isalpha() else " " for ch in s)
     toks = [t for t in s.split() if len(t) > 1]
     return toks or ["PAD"]
 
@@ -70,3 +74,15 @@ def test_token_examples(spark):
     df = spark.createDataFrame([("Çafé  a <!-- ref 12 --> B2B\tok",), ("1 2 3",), (None,)], "t string")
     got = [(list(r[0]), list(r[1])) for r in df.select(tokens(F.col("t")), padded_tokens(F.col("t"), 3)).collect()]
     assert got == [(["cafe", "ok"], ["cafe", "ok", "PAD"]), (["PAD"], ["PAD", "PAD", "PAD"]), (["PAD"], ["PAD", "PAD", "PAD"])]
+
+
+def test_letters_of_any_script_and_long_comments(spark):
+    texts = ["größe 42", "дом <!-- made\nup --> стол", "<!-x -> ab"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(tokens("t")).collect()]
+    assert got == [["große"], ["дом", "стол"], ["ab"]]
+
+
+def test_iso_times_with_any_fraction(spark):
+    texts = ["2026-01-25T11:30:42Z", "2026-01-25T11:30:42.5-0400", "2026-01-25T11:30:42.123456+00:00", "2026-01-25T11:30:42", "2026-13-01T00:00:00Z"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(F.date_format(parse_iso_zoned("t"), "HH:mm:ss.SSSSSS")).collect()]
+    assert got == ["11:30:42.000000", "15:30:42.500000", "11:30:42.123456", None, None]
