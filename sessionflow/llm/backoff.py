@@ -16,7 +16,6 @@ gets the sums of its own n-grams back, which are all the arcs its texts can take
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
