@@ -19,28 +19,6 @@ def right_pad(arr, n: int, pad) -> Column:
     return F.slice(F.concat(a, F.array_repeat(F.lit(pad), n)), 1, n)
 
 
-def pad_oldest(running, n: int, pad=0) -> Column:
-    """History of the oldest-first mode.
-
-    ``running`` holds the items up to and including the current one.  The current item is dropped,
-    the first ``n`` earlier items kept, reversed and right-padded with ``pad`` to length ``n``.
-    Example (n=3): [1,2,3,4,5] -> [3,2,1]; [1,2] -> [1,0,0].
-    """
-    a = _col(running)
-    earlier = F.slice(a, 1, F.greatest(F.size(a) - 1, F.lit(0)))
-    return right_pad(F.reverse(F.slice(earlier, 1, n)), n, pad)
-
-
-def pad_recent(earlier, n: int, pad=-1) -> Column:
-    """History of the most-recent-first mode from the earlier items (oldest first).
-
-    Keeps the ``n`` latest, most recent first, right-padded.  Example (n=3): [1,2,3,4] -> [4,3,2];
-    [1] -> [1,-1,-1].
-    """
-    a = _col(earlier)
-    return right_pad(F.reverse(a), n, pad)
-
-
 def string_mode(arr, skip=None) -> Column:
     """Mode of a string array: struct(value string, count int), value '' and count 0 when empty."""
     a = _col(arr)
@@ -56,29 +34,6 @@ def count_value(arr, value) -> Column:
     return F.size(F.filter(_col(arr), lambda x: x == value))
 
 
-def stat_ignoring(arr, how: str, pad=0.0) -> Column:
-    """sum / mean / min / max over the elements that are not ``pad``; 0.0 when none remain."""
-    kept = F.filter(_col(arr), lambda x: x.isNotNull() & (x != F.lit(pad)))
-    total = F.aggregate(kept, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double"))
-    if how == "sum":
-        value = total
-    elif how == "mean":
-        value = total / F.size(kept)
-    elif how == "min":
-        value = F.array_min(kept).cast("double")
-    elif how == "max":
-        value = F.array_max(kept).cast("double")
-    else:
-        raise ValueError(how)
-    return F.when(F.size(kept) == 0, F.lit(0.0)).otherwise(value)
-
-
-def union_distinct(*arrays) -> Column:
-    """Distinct union of several arrays, null arrays read as empty."""
-    parts = [F.coalesce(_col(a), F.array()) for a in arrays]
-    return F.array_distinct(F.flatten(F.array(*parts)))
-
-
 def dot(a, b) -> Column:
     """Dot product of two numeric arrays of equal length (double)."""
     return F.aggregate(F.zip_with(_col(a), _col(b), lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda acc, x: acc + x)

@@ -31,8 +31,3 @@ def parse_iso_zoned(text) -> Column:
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX")),
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")),
     )
-
-
-def whole_seconds(ts) -> Column:
-    """Epoch seconds of a timestamp with the fraction dropped."""
-    return F.unix_timestamp(_col(ts))

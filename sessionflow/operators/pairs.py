@@ -26,17 +26,17 @@ from pyspark.sql import functions as F
 from sessionflow.functions import bitsets as B
 from sessionflow.operators import interactions as I
 from sessionflow.operators.ordering import global_row_number
-from sessionflow.operators.sessions import MAX_BROADCAST_VOCABULARY
 from sessionflow.session import checkpoint_dir
 
 
 def prepared_sessions(interactions: DataFrame, days: int | None = None) -> DataFrame:
-    """Earliest row per (session, item), optional recency filter, sessions with >= 2 items."""
+    """Earliest row per (session, item), optional recency filter.
+
+    Sessions of one item stay: they give no pairs, and a filter on the session would leave the rows dealt by session,
+    so that Spark could not split a very long one in the self-join that follows.
+    """
     dedup = I.dedup_earliest(interactions)
-    if days is not None:
-        dedup = I.recency_filter(dedup, days)
-    multi = dedup.groupBy("SessionID").count().filter(F.col("count") >= 2).select("SessionID")
-    return dedup.join(multi, "SessionID", "left_semi")
+    return dedup if days is None else I.recency_filter(dedup, days)
 
 
 def pair_counts(incidence: DataFrame) -> DataFrame:
@@ -160,8 +160,7 @@ def neighbour_sets(counts: DataFrame, min_support: int = 1) -> DataFrame:
     )
 
 
-def khop_reachable(counts: DataFrame, depth: int = 1, min_support: int = 1,
-                   max_broadcast: int = MAX_BROADCAST_VOCABULARY) -> DataFrame:
+def khop_reachable(counts: DataFrame, depth: int = 1, min_support: int = 1) -> DataFrame:
     """Items reachable by a walk of 1 .. depth + 1 co-session edges (may include the item itself).
 
     Items get dense ids in ascending item order and every reach set is kept as bitmaps
@@ -169,8 +168,8 @@ def khop_reachable(counts: DataFrame, depth: int = 1, min_support: int = 1,
     (``bitmap_or_agg``, partially aggregated before the shuffle), so the walks of a hub item are
     never produced as rows: the exchanged volume is bounded by edges x buckets, not by the sum of
     squared degrees.  The next frontier is the set difference with the previous reach, read back as
-    ids; each hop is checkpointed to the shared checkpoint folder.  Ids map back to items through a
-    vocabulary array of at most ``max_broadcast`` entries (counted first), else by a join.
+    ids; each hop is checkpointed to the shared checkpoint folder.  Ids map back to items
+    through one array per bucket, joined on the bucket.
     """
     checkpoint_dir(counts.sparkSession)
     edges = counts.filter(F.col("total_ocr_dupla") >= min_support).select(F.col("item_a").alias("src"), F.col("item_b").alias("dst")).distinct()
@@ -192,19 +191,12 @@ def khop_reachable(counts: DataFrame, depth: int = 1, min_support: int = 1,
             frontier = fresh.select("item", F.explode(B.member_ids("bucket", "bm", F.col("_old"))).alias("mid")).checkpoint(eager=True)
         reached = grown
     members = reached.select(F.col("item").alias("_src"), "bucket", B.member_ids("bucket", "bm").alias("_ids"))
-    size = ids.count()
-    if size <= max_broadcast:
-        # a scalar subquery: the id -> item array is computed once and read by index in every row
-        vocab = ids.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "item"))), lambda s: s["item"])).scalar()
-        parts = members.withColumn("_v", vocab).select(
-            "_src", "bucket", F.transform("_ids", lambda i: F.element_at(F.col("_v"), i.cast("int"))).alias("_items")
-        )
-        grouped = parts.groupBy("_src").agg(
-            F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "_items"))), lambda s: s["_items"])).alias("reachable")
-        )
-    else:
-        flat = members.select("_src", F.explode("_ids").alias("id")).join(ids, "id")
-        grouped = flat.groupBy("_src").agg(F.array_sort(F.collect_list("item")).alias("reachable"))
+    parts = members.join(B.items_by_bucket(ids, "id", "item"), "bucket").select(
+        "_src", "bucket", F.transform("_ids", lambda i: B.item_at(F.col("items"), i)).alias("_items")
+    )
+    grouped = parts.groupBy("_src").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "_items"))), lambda s: s["_items"])).alias("reachable")
+    )
     return grouped.join(ids.select(F.col("id").alias("_src"), "item"), "_src").select(
         "item", "reachable", F.size("reachable").cast("int").alias("n_reachable")
     )

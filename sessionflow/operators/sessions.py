@@ -39,52 +39,40 @@ def with_oldest_history(df: DataFrame, n: int = 10, pad: int = 0) -> DataFrame:
     return with_head.withColumn("ItemIDHistory", history).drop("_head")
 
 
-# Largest vocabulary that is shipped with every task as one array (8 bytes per item, so at most
-# 1.6 MB per task); larger ones are joined by index instead.
-MAX_BROADCAST_VOCABULARY = 200_000
+# Ids of the permuted vocabulary in one row.
+BLOCK_ITEMS = 4096
 
 
-def candidate_lists(rows: DataFrame, vocabulary: DataFrame, list_size: int = 100, seed: int = 42,
-                    max_broadcast: int = MAX_BROADCAST_VOCABULARY) -> DataFrame:
+def candidate_lists(rows: DataFrame, vocabulary: DataFrame, list_size: int = 100, seed: int = 42, block: int = BLOCK_ITEMS) -> DataFrame:
     """Add ``AvailableItems`` = (list_size - 1) distinct vocabulary items other than ItemID, then ItemID.
 
     The vocabulary gets a dense index in a seeded hash order (a random permutation, numbered without a
-    single-partition window).  Each row takes the items at ``list_size`` consecutive indexes from a
-    seeded random start.  A vocabulary of at most ``max_broadcast`` items (counted first) is broadcast
-    as one array and read by index inside each row; a larger one is joined by index and the lists are
-    regrouped on the row key.  Either way every draw is bounded work.
+    single-partition window) and is stored as arrays of ``block`` items, each going on with the first
+    ``list_size`` of the next.  A row takes the items at ``list_size`` consecutive indexes from a seeded random
+    start, which one array always holds; so each row joins one row, whatever the size of the vocabulary.
     """
     vocab = vocabulary.select(F.col("ItemID").alias("v_item")).distinct()
     indexed = global_row_number(vocab, [F.xxhash64(F.col("v_item"), F.lit(seed)), F.col("v_item")], "v_idx", start=0)
     size = indexed.count()
-    start = F.pmod(F.xxhash64("SessionID", "ItemID", F.lit(seed)), F.lit(size))
     if size == 0:
         return rows.withColumn("AvailableItems", F.array(F.col("ItemID")))
-    if size <= max_broadcast:
-        # a scalar subquery: computed once, shipped with the task code, read by index in each row
-        vocab_arr = indexed.agg(F.transform(F.array_sort(F.collect_list(F.struct("v_idx", "v_item"))), lambda s: s["v_item"])).scalar()
-        drawn = F.transform(
-            F.sequence(F.lit(0), F.lit(list_size - 1)),
-            lambda j: F.element_at(F.col("_vocab"), (F.pmod(F.col("_start") + j, F.lit(size)) + 1).cast("int")),
-        )
-        picked = F.filter(F.array_distinct(drawn), lambda x: x != F.col("ItemID"))
-        return (
-            rows.withColumn("_vocab", vocab_arr)
-            .withColumn("_start", start)
-            .withColumn("AvailableItems", F.concat(F.slice(picked, 1, list_size - 1), F.array(F.col("ItemID"))))
-            .drop("_vocab", "_start")
-        )
-    carried = [c for c in rows.columns if c not in ("SessionID", "ItemID")]
-    draws = rows.withColumn("_start", start).select(
-        "SessionID", "ItemID", *carried, "_start", F.posexplode(F.sequence(F.lit(0), F.lit(list_size - 1))).alias("_j", "_off")
-    ).withColumn("v_idx", F.pmod(F.col("_start") + F.col("_off"), F.lit(size)))
-    picked = draws.join(indexed, "v_idx")
-    grouped = picked.groupBy("SessionID", "ItemID").agg(
-        *[F.any_value(c).alias(c) for c in carried],
-        F.array_sort(F.collect_list(F.struct("_j", "v_item"))).alias("_drawn"),
+    drawn = min(list_size, size)
+    # the first items follow the last ones once more, as the draw goes round
+    round_trip = indexed.union(indexed.where(F.col("v_idx") < drawn).select("v_item", F.col("v_idx") + size))
+    own = F.floor(F.col("v_idx") / block).cast("long")
+    held = F.when((F.col("v_idx") % block < drawn) & (own > 0), F.array(own, own - 1)).otherwise(F.array(own))
+    blocks = round_trip.select("v_idx", "v_item", F.explode(held).alias("_block")).groupBy("_block").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("v_idx", "v_item"))), lambda s: s["v_item"]).alias("_items")
+    )
+    start = F.pmod(F.xxhash64("SessionID", "ItemID", F.lit(seed)), F.lit(size))
+    picked = F.filter(F.slice("_items", (F.col("_start") % block + 1).cast("int"), drawn), lambda x: x != F.col("ItemID"))
+    return (
+        rows.withColumn("_start", start)
+        .withColumn("_block", F.floor(F.col("_start") / block).cast("long"))
+        .join(blocks, "_block")
+        .withColumn("AvailableItems", F.concat(F.slice(picked, 1, list_size - 1), F.array(F.col("ItemID"))))
+        .drop("_block", "_start", "_items")
     )
-    drawn = F.filter(F.array_distinct(F.transform("_drawn", lambda s: s["v_item"])), lambda x: x != F.col("ItemID"))
-    return grouped.withColumn("AvailableItems", F.concat(F.slice(drawn, 1, list_size - 1), F.array(F.col("ItemID")))).drop("_drawn")
 
 
 def supervised_sessions(

@@ -35,12 +35,12 @@ def test_candidates_repeat_under_seed(spark, sf001):
     assert a == b
 
 
-def test_candidates_join_path_equals_array_path(spark):
+def test_candidates_do_not_depend_on_the_block_size(spark):
     # made-up rows for the test: 3 sessions over 150 items
     rows = spark.createDataFrame([(s, i) for s in range(3) for i in range(s, 150, 3)], "SessionID bigint, ItemID bigint")
     vocab = rows.select("ItemID")
-    small = S.candidate_lists(rows, vocab, 100, 7, max_broadcast=1000)
-    big = S.candidate_lists(rows, vocab, 100, 7, max_broadcast=0)
+    small = S.candidate_lists(rows, vocab, 100, 7, block=4096)
+    big = S.candidate_lists(rows, vocab, 100, 7, block=128)
     got_small = {(r[0], r[1]): list(r[2]) for r in small.select("SessionID", "ItemID", "AvailableItems").collect()}
     got_big = {(r[0], r[1]): list(r[2]) for r in big.select("SessionID", "ItemID", "AvailableItems").collect()}
     assert got_small == got_big

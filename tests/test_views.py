@@ -75,11 +75,10 @@ def test_khop_small_graphs_brute_force(spark):
     # a path with a pendant pair, negative and very large ids, a hub; depth 0 gives the neighbour sets
     odd = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (-7, 8), (2**40, 1), (100, 101), (100, 102), (100, 103), (103, 104)]
     for depth in (0, 1, 2, 3):
-        for limit in (10, 0):
-            df = khop_reachable(_counts(spark, odd), depth, max_broadcast=limit)
-            got = {r["item"]: (list(r["reachable"]), r["n_reachable"]) for r in df.collect()}
-            want = _walk_reach(odd, depth)
-            assert got == {k: (v, len(v)) for k, v in want.items()}, (depth, limit)
+        df = khop_reachable(_counts(spark, odd), depth)
+        got = {r["item"]: (list(r["reachable"]), r["n_reachable"]) for r in df.collect()}
+        want = _walk_reach(odd, depth)
+        assert got == {k: (v, len(v)) for k, v in want.items()}, (depth, limit)
 
 
 def test_khop_reach_spans_bitmap_buckets(spark):
