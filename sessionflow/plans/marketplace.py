@@ -7,7 +7,7 @@ broadcasts the catalogue when its runtime size allows, else shuffles it).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions import text as TX
@@ -99,14 +99,19 @@ def last_search_before_event(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.last_search(_timed(spark, base_dir))
 
 
-def price_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Price z-score of each priced view against all priced view events (sample deviation)."""
-    priced = _views_with(spark, base_dir, ["price"]).filter(F.col("price").isNotNull())
+def scaled_price(spark: SparkSession, base_dir: str) -> Column:
+    """The column ``price`` as a z-score against the prices of all priced view events (sample deviation)."""
+    priced = _views_with(spark, base_dir, ["price"])
     stats = priced.agg(F.struct(F.avg("price").alias("m"), F.stddev_samp("price").alias("s"))).scalar()
-    z = F.when((stats["s"].isNull()) | (stats["s"] == 0), F.lit(None).cast("double")).otherwise(
+    return F.when((stats["s"].isNull()) | (stats["s"] == 0), F.lit(None).cast("double")).otherwise(
         round_half_up((F.col("price") - stats["m"]) / stats["s"], 4)
     )
-    return priced.select("session_id", "event_pos", "price", z.alias("z"))
+
+
+def price_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price z-score of each priced view."""
+    priced = _views_with(spark, base_dir, ["price"]).filter(F.col("price").isNotNull())
+    return priced.select("session_id", "event_pos", "price", scaled_price(spark, base_dir).alias("z"))
 
 
 def history_mode_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def test_json_records_found_recursively(spark, tmp_path):
     # made-up metric records for the test: one written by Spark, one indented file in a nested folder
     schema = T.StructType([T.StructField("model_task", T.StringType()), T.StructField("count", T.LongType()), T.StructField("mrr_at_10", T.DoubleType())])
     report = spark.createDataFrame([("knn____r1", 100, 0.25)], schema)
-    write_json_reports(report, str(tmp_path / "reports" / "knn"))
+    write_json_reports(report, str(tmp_path / "reports" / "knn"), "model_task")
     nested = tmp_path / "reports" / "pop" / "task"
     nested.mkdir(parents=True)
     (nested / "metrics.json").write_text(json.dumps({"model_task": "pop____r2", "count": 7, "mrr_at_10": None}, indent=2))
@@ -64,3 +64,10 @@ def test_json_records_found_recursively(spark, tmp_path):
     rows = [(r["model_task"], r["count"], r["mrr_at_10"]) for r in multi.collect()]
     assert rows == [("pop____r2", 7, None)]
     assert multi.first()["source_file"].endswith("metrics.json")
+
+
+def test_json_reports_have_one_file_for_each_model(spark, tmp_path):
+    reports = spark.createDataFrame([(f"m{k}", k) for k in range(5)], "model string, count bigint")
+    write_json_reports(reports, str(tmp_path / "reports"), "model")
+    files = sorted((tmp_path / "reports").rglob("part-*.json"))
+    assert len(files) == 5 and all(f.read_text().count("\n") == 1 for f in files)
