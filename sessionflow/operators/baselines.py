@@ -31,16 +31,28 @@ def popular_train_items(split: DataFrame, size: int = 100) -> Column:
     return top.agg(F.transform(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("k"), "ItemID"))), lambda s: s["ItemID"])).scalar()
 
 
+def pairs_by_documents(rows: DataFrame, reach: int, documents: Column) -> DataFrame:
+    """(item_a, item_b, score): in how many history documents two items of a session stand together.
+
+    Documents of a session overlap, so a pair is emitted once with the number of ``documents`` holding it, a column over the
+    positions ``first`` < ``second`` and the session's ``length``.  Only items fewer than ``reach`` places apart share one.
+    """
+    session = Window.partitionBy("SessionID")
+    ordered = session.orderBy(*ORDER)
+    placed = rows.select("SessionID", "ItemID", "Timestamp", F.row_number().over(ordered).alias("first"), F.count(F.lit(1)).over(session).alias("length"))
+    later = F.collect_list(F.struct(F.col("first").alias("second"), F.col("ItemID").alias("other"))).over(ordered.rowsBetween(1, reach - 1))
+    pairs = placed.select("ItemID", "first", "length", later.alias("later")).select("ItemID", "first", "length", F.inline("later"))
+    counts = pairs.select(F.least("ItemID", "other").alias("low"), F.greatest("ItemID", "other").alias("high"), documents.alias("n")).where("n > 0")
+    counts = counts.groupBy("low", "high").agg(F.sum("n").cast("long").alias("score"))
+    directions = F.array(F.struct(F.col("low").alias("item_a"), F.col("high").alias("item_b")), F.struct(F.col("high").alias("item_a"), F.col("low").alias("item_b")))
+    return counts.select(F.inline(directions), "score")
+
+
 def history_documents_cooccurrence(split: DataFrame, window: int = 10) -> DataFrame:
     """(item_a, item_b, score): number of train documents (the up to ``window`` train items just before a
     train row of the same session) holding both items."""
-    train = split.filter(F.col("split") == "train")
-    w = Window.partitionBy("SessionID").orderBy(*ORDER).rowsBetween(-window, -1)
-    docs = train.select(F.collect_list("ItemID").over(w).alias("doc"))
-    pairs = docs.select(
-        F.explode(F.flatten(F.transform("doc", lambda x: F.transform("doc", lambda y: F.struct(x.alias("a"), y.alias("b")))))).alias("p")
-    ).filter(F.col("p.a") != F.col("p.b"))
-    return pairs.groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b")).agg(F.count(F.lit(1)).cast("double").alias("score"))
+    held_until = F.least(F.col("first") + window, F.col("length"))
+    return pairs_by_documents(split.filter(F.col("split") == "train"), window, held_until - F.col("second"))
 
 
 def train_session_cosine(split: DataFrame) -> DataFrame:

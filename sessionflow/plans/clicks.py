@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionflow.operators import factors as FA
 from sessionflow.operators import interactions as I
 from sessionflow.operators import sessions as S
 from sessionflow.operators.ordering import global_row_number
-from sessionflow.session import output_dir
+from sessionflow.session import checkpoint_dir, output_dir
 from sessionflow.sources.sinks import write_table
 from sessionflow.sources.tables import read_shop_export, read_table
 
@@ -63,98 +64,56 @@ def _confidence(clicks: DataFrame) -> DataFrame:
     )
 
 
-def implicit_factor_recommendations(spark: SparkSession, base_dir: str, k: int = 20, rank: int = 16, reg: float = 0.05, alpha: float = 10.0,
-                                    iterations: int = 12, seed: int = 3, blend: float = 10.0) -> DataFrame:
-    """Implicit-feedback matrix factorisation (ALS) over click counts; ``k`` unseen articles per reader.
+def hold_out_latest(confidence: DataFrame) -> DataFrame:
+    """``confidence`` with ``held_out`` set on the latest clicked article (ties: larger id) of readers of 3 or more."""
+    latest = Window.partitionBy("user_id").orderBy(F.col("_last.click_timestamp").desc(), F.col("article_id").desc())
+    articles = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    return confidence.withColumn("held_out", (F.row_number().over(latest) == 1) & (articles >= 3))
 
-    Each reader's latest click (ties: larger article) is held out when they read >= 3 distinct
-    articles; the model is fit on the rest.  Candidates per reader: ALS's top 2k plus the first
-    k + (articles the reader has seen) articles by popularity, so at least k unseen candidates always
-    exist (ranks are generated per reader and equi-joined to the popularity ranking).  Ranking score:
-    factor score + ``blend`` x the article's standardised log popularity, so readers with little
-    history still get generally read articles.
-    """
-    from pyspark.ml.recommendation import ALS
 
-    clicks = read_table(spark, base_dir, "article_clicks")
-    conf = _confidence(clicks)
-    w = Window.partitionBy("user_id").orderBy(F.col("_last.click_timestamp").desc(), F.col("article_id").desc())
-    per_user = conf.withColumn("_r", F.row_number().over(w)).withColumn("_na", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
-    fit = per_user.filter(~((F.col("_r") == 1) & (F.col("_na") >= 3))).select("user_id", "article_id", "clicks")
+def implicit_factor_recommendations(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """``k`` articles new to each reader, best first by factors learned from click counts."""
+    return recommend_articles(read_table(spark, base_dir, "article_clicks"), k)
+
+
+def recommend_articles(clicks: DataFrame, k: int = 20) -> DataFrame:
+    """One list per reader, learned without each reader's latest article, which is left for judging the lists."""
+    checkpoint_dir(clicks.sparkSession)
+    fit = hold_out_latest(_confidence(clicks)).where(~F.col("held_out")).select("user_id", "article_id", "clicks")
     users = global_row_number(fit.select("user_id").distinct(), ["user_id"], "u", start=0).withColumn("u", F.col("u").cast("int"))
-    arts = global_row_number(fit.select("article_id").distinct(), ["article_id"], "a", start=0).withColumn("a", F.col("a").cast("int"))
-    data = fit.join(users, "user_id").join(arts, "article_id").select("u", "a", F.col("clicks").cast("float").alias("clicks"))
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, implicitPrefs=True, userCol="u", itemCol="a", ratingCol="clicks",
-              coldStartStrategy="drop", seed=seed)
-    model = als.fit(data)
-    pop = fit.groupBy("article_id").agg(F.sum("clicks").alias("_c"))
-    stats = pop.agg(F.struct(F.avg(F.log1p("_c")).alias("m"), F.stddev_pop(F.log1p("_c")).alias("s"))).scalar()
-    prior = pop.join(arts, "article_id").select(
-        "a", "article_id", F.when(stats["s"] > 0, (F.log1p("_c") - stats["m"]) / stats["s"]).otherwise(F.lit(0.0)).alias("_p")
-    )
-    by_pop = global_row_number(prior.select("a", "_p"), [F.col("_p").desc(), F.col("a")], "_pr").select("_pr", "a")
-    seen = data.groupBy("u").agg(F.count(F.lit(1)).alias("_seen"))
-    pop_cands = seen.select("u", F.explode(F.sequence(F.lit(1).cast("long"), (F.col("_seen") + k).cast("long"))).alias("_pr")).join(by_pop, "_pr")
-    als_cands = model.recommendForAllUsers(2 * k).select("u", F.explode("recommendations").alias("r")).select("u", F.col("r.a").alias("a"))
-    uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf"))
-    itf = model.itemFactors.select(F.col("id").alias("a"), F.col("features").alias("af"))
-    factor = F.aggregate(F.zip_with("uf", "af", lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double"))
-    scored = (
-        als_cands.unionByName(pop_cands.select("u", "a"))
-        .distinct()
-        .join(data.select("u", "a"), ["u", "a"], "left_anti")
-        .join(uf, "u", "left")
-        .join(itf, "a", "left")
-        .join(prior, "a")
-        .withColumn("score", F.coalesce(factor, F.lit(0.0)) + F.lit(blend) * F.col("_p"))
-    )
-    wk = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("article_id"))
-    top = scored.withColumn("_k", F.row_number().over(wk)).filter(F.col("_k") <= k)
-    lists = top.groupBy("u").agg(F.array_sort(F.collect_list(F.struct("_k", "article_id"))).alias("_s")).select(
-        "u", F.transform("_s", lambda s: s["article_id"]).alias("items")
-    )
-    return lists.join(users, "u").select("user_id", "items")
+    articles = global_row_number(fit.select("article_id").distinct(), ["article_id"], "a", start=0).withColumn("a", F.col("a").cast("int"))
+    data = fit.join(users, "user_id").join(articles, "article_id").select("u", "a", F.col("clicks").cast("float").alias("clicks")).checkpoint()
+    best = FA.best_unseen(FA.factorise(data), data, k).join(articles, "a")
+    lists = best.groupBy("u").agg(F.array_sort(F.collect_list(F.struct("place", "article_id"))).alias("best"))
+    return users.join(lists, "u", "left").select("user_id", F.coalesce("best.article_id", F.array().cast("array<bigint>")).alias("items"))
 
 
-def sample_negative_interactions(spark: SparkSession, base_dir: str, p: float = 1.0, seed: int = 11, attempts: int = 8) -> DataFrame:
-    """Positive (user, article) rows with label 1 and floor(p) negatives per positive with label 0.
+def sample_negative_interactions(spark: SparkSession, base_dir: str, p: float = 1.0, seed: int = 11) -> DataFrame:
+    """Clicked articles of each reader with label 1 and ``floor(p)`` drawn ones with label 0 for each of them."""
+    clicks = read_table(spark, base_dir, "article_clicks")
+    return with_negatives(clicks.select("user_id", F.col("click_article_id").alias("article_id")).distinct(), max(int(p), 0), seed)
+
+
+def with_negatives(positives: DataFrame, each: int, seed: int = 11) -> DataFrame:
+    """Add ``each`` articles per row, drawn uniformly from those the reader never clicked.
 
-    A negative article is drawn uniformly from all distinct articles by a seeded hash of (user,
-    article, draw, attempt) into a dense article index, and rejected when the user clicked it
-    (anti join).  Up to ``attempts`` draws are made at once; a draw all of whose attempts were
-    rejected takes the first, by hash, of the articles the user never clicked, computed only for those
-    users.  Uniform over the unclicked articles in both cases.
+    Articles are numbered 0, 1, ...; a draw is a number r below the count of unclicked articles and stands for the r-th of
+    these.  It is found by adding the clicked articles before it, one running count over the reader's clicks and draws,
+    so no draw is ever rejected.  Readers who clicked everything get no negatives.
     """
-    clicks = read_table(spark, base_dir, "article_clicks")
-    pos = clicks.select("user_id", F.col("click_article_id").alias("article_id")).distinct()
-    arts = global_row_number(pos.select("article_id").distinct(), ["article_id"], "a", start=0)
-    n_arts = arts.select(F.count(F.lit(1))).scalar()
-    reps = int(p) if p > 0 else 0
-    if reps == 0:
-        return pos.select("user_id", "article_id", F.lit(1).alias("label"))
-    draws = pos.select("user_id", F.col("article_id").alias("src"), F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("j"))
-    tries = draws.select("*", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("t")).withColumn(
-        "a", F.pmod(F.xxhash64("user_id", "src", "j", "t", F.lit(seed)), n_arts)
-    )
-    cand = tries.join(arts, "a").join(pos.select("user_id", "article_id"), ["user_id", "article_id"], "left_anti")
-    first_ok = cand.groupBy("user_id", "src", "j").agg(F.min(F.struct("t", "article_id")).alias("_f")).select(
-        "user_id", "src", "j", F.col("_f.article_id").alias("article_id")
-    )
-    missing = draws.join(first_ok.select("user_id", "src", "j"), ["user_id", "src", "j"], "left_anti")
-    # rare: every attempt hit a clicked article, which needs a reader who clicked most articles;
-    # enumerating the catalogue for those readers costs about as much as their own clicks
-    hard_users = missing.select("user_id").distinct()
-    complement = (
-        hard_users.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), (n_arts - 1).cast("long"))).alias("a"))
-        .join(arts, "a")
-        .join(pos, ["user_id", "article_id"], "left_anti")
+    labelled = positives.select("user_id", "article_id", F.lit(1).alias("label"))
+    if each == 0:
+        return labelled
+    articles = global_row_number(positives.select("article_id").distinct(), ["article_id"], "a", start=0)
+    reader = Window.partitionBy("user_id")
+    clicked = positives.join(articles, "article_id").select(
+        "user_id", "a", (F.col("a") - F.row_number().over(reader.orderBy("a")) + 1).alias("unclicked_before"),
+        (articles.select(F.count(F.lit(1))).scalar() - F.count(F.lit(1)).over(reader)).alias("unclicked"),
     )
-    fallback = (
-        missing.join(complement, "user_id")
-        .withColumn("_h", F.xxhash64("user_id", "src", "j", "article_id", F.lit(seed)))
-        .groupBy("user_id", "src", "j")
-        .agg(F.min(F.struct("_h", "article_id")).alias("_f"))
-        .select("user_id", "src", "j", F.col("_f.article_id").alias("article_id"))
+    draws = clicked.where("unclicked > 0").select("user_id", "a", "unclicked", F.explode(F.sequence(F.lit(1), F.lit(each))).alias("draw")).select(
+        "user_id", F.pmod(F.xxhash64("user_id", "a", "draw", F.lit(seed)), "unclicked").alias("r"), F.lit(1).alias("drawn")
     )
-    negatives = first_ok.unionByName(fallback).select("user_id", "article_id", F.lit(0).alias("label"))
-    return pos.select("user_id", "article_id", F.lit(1).alias("label")).unionByName(negatives)
+    both = clicked.select("user_id", F.col("unclicked_before").alias("r"), F.lit(0).alias("drawn")).unionByName(draws)
+    clicks_before = F.sum(1 - F.col("drawn")).over(reader.orderBy("r", "drawn").rowsBetween(Window.unboundedPreceding, 0))
+    found = both.select("user_id", "drawn", (F.col("r") + clicks_before).alias("a")).where("drawn = 1")
+    return labelled.unionByName(found.join(articles, "a").select("user_id", "article_id", F.lit(0).alias("label")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionflow.operators import baselines as B
 from sessionflow.operators import interactions as I
 from sessionflow.operators import pairs as P
 from sessionflow.operators import sessions as S
@@ -129,24 +130,20 @@ def cosine_from_incidence(incidence: DataFrame) -> DataFrame:
     )
 
 
-def history_cooccurrence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Item-pair scores over per-row history documents of the session table.
+def history_cooccurrence_scores(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Item-pair scores over the histories of the session table: in how many of them both items occur.
 
-    score(a, b) = sum over documents of count(a) * count(b), which is the number of ordered position
-    pairs holding a and b; documents have at most n items, so pairs are emitted per row (bounded)
-    and counted with map-side combining.
+    A row's history holds the first ``n`` items of its session at most, so two of these are together in the history of
+    every row after the second.  Items that only ever open a session are no targets and have no scores.
     """
     cleaned = S.clean_interactions(_views(spark, base_dir), PAIR_DAYS, 5, 2)
-    table = S.with_oldest_history(cleaned, 10, 0).filter(F.col("step") >= 2)
-    vocab = table.select(F.col("ItemID").alias("item")).distinct()
-    docs = table.select(F.filter("ItemIDHistory", lambda x: x != 0).alias("doc"))
-    pairs = docs.select(
-        F.explode(F.flatten(F.transform("doc", lambda x: F.transform("doc", lambda y: F.struct(x.alias("a"), y.alias("b")))))).alias("p")
-    ).filter(F.col("p.a") != F.col("p.b"))
-    counts = pairs.groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b")).agg(F.count(F.lit(1)).cast("long").alias("score"))
-    return counts.join(vocab.withColumnRenamed("item", "item_a"), "item_a", "left_semi").join(
-        vocab.withColumnRenamed("item", "item_b"), "item_b", "left_semi"
-    ).select("item_a", "item_b", "score")
+    rows_after = F.when(F.col("second") <= n, F.col("length") - F.col("second")).otherwise(0)
+    scores = B.pairs_by_documents(cleaned, n, rows_after).where("item_a != 0 and item_b != 0")
+    place = F.row_number().over(Window.partitionBy("SessionID").orderBy("Timestamp", "ItemID"))
+    targets = cleaned.select("ItemID", place.alias("place")).where("place > 1").select("ItemID").distinct()
+    for item in ("item_a", "item_b"):
+        scores = scores.join(targets.withColumnRenamed("ItemID", item), item, "left_semi")
+    return scores.select("item_a", "item_b", "score")
 
 
 def session_index_by_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,24 +315,18 @@ def _split(spark: SparkSession, base_dir: str, days_test: int) -> DataFrame:
 
 def rank_cooccurrence(spark: SparkSession, base_dir: str, days_test: int = 7, window: int = 10, size: int = 100) -> DataFrame:
     """Co-occurrence baseline: neighbours of the session's previous item in training history documents."""
-    from sessionflow.operators import baselines as B
-
     split = _split(spark, base_dir, days_test)
     return B.recommend(B.answered_test_rows(split), B.history_documents_cooccurrence(split, window), B.popular_train_items(split, size), size)
 
 
 def rank_item_knn(spark: SparkSession, base_dir: str, days_test: int = 7, size: int = 100) -> DataFrame:
     """Item-kNN baseline: items most similar by train-session cosine to the session's previous item."""
-    from sessionflow.operators import baselines as B
-
     split = _split(spark, base_dir, days_test)
     return B.recommend(B.answered_test_rows(split), B.train_session_cosine(split), B.popular_train_items(split, size), size)
 
 
 def holdout_evaluate_baselines(spark: SparkSession, base_dir: str, days_test: int = 7, size: int = 100) -> DataFrame:
     """Popularity, co-occurrence and item-kNN ranked on the same held-out rows, with MRR@10, nDCG@10, hit@20."""
-    from sessionflow.operators import baselines as B
-
     split = _split(spark, base_dir, days_test)
     rows = B.answered_test_rows(split)
     popular = B.popular_train_items(split, size)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 from sessionflow.plans import views as V
 from tests.helpers import assert_same
 
@@ -97,3 +99,13 @@ def test_khop_reach_spans_bitmap_buckets(spark):
     got = {r["item"]: list(r["reachable"]) for r in df.filter(F.col("item").isin(0, 1, 32767, 32768, n - 1)).collect()}
     for i, reach in got.items():
         assert reach == sorted((i + d) % n for d in (-2, -1, 0, 1, 2)), i
+
+
+def test_history_cooccurrence_counts_every_history(spark, odd):
+    table = V.prepare_view_sessions(spark, odd).select("ItemID", "ItemIDHistory").collect()
+    targets, want = {r["ItemID"] for r in table}, Counter()
+    for r in table:
+        known = [i for i in r["ItemIDHistory"] if i != 0 and i in targets]
+        want.update((a, b) for a in known for b in known if a != b)
+    got = {(r["item_a"], r["item_b"]): r["score"] for r in V.history_cooccurrence_scores(spark, odd).collect()}
+    assert got == want
