@@ -1,17 +1,11 @@
 """Structured Streaming jobs over arriving view-log files.
 
-Every job reads the view log with ``readStream`` (declared schema, file source) and merges each
-micro-batch into keyed target tables inside ``foreachBatch``.  A target is a folder of versions
-``v=<batch id>``: batch b reads the latest complete version before b, merges its own rows by key and
-writes version b whole.  With the stream checkpoint this gives exactly-once results across stops:
-
-* a batch that was interrupted is re-run by Spark with the same rows and the same id; it starts from
-  the same base version and overwrites its own partial version;
-* a batch that completed is never re-run (its offsets are committed), so nothing is counted twice;
-* late rows of any age simply update their key: no watermark drops them.
-
-A version is complete when Spark's commit marker ``_SUCCESS`` is present.  Of the versions written in
-one run only the newest two are kept (a re-run batch needs the one before its own).
+Every job reads the view log with ``readStream`` (declared schema, file source).  Each micro-batch writes what it adds,
+aggregated by key, to a folder of its own; reading the table merges the folders by key.  So a batch writes as much as
+arrived, however large the table is, and late rows of any age just add to their key.
+
+A batch that was stopped is run again by Spark with the same rows and the same id.  It replaces its own folder and looks
+only at folders of earlier batches, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -22,66 +16,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.times import day_plus_ms
+from sessionflow.operators import interactions as I
 from sessionflow.operators import pairs as P
 from sessionflow.session import scratch_path
 from sessionflow.sources.tables import SCHEMAS
 
+# Batches after which their folders are merged into one.
+MERGE_EVERY = 50
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm, p
-
-
-def complete_versions(spark: SparkSession, target: str) -> list[int]:
-    """Version ids of ``target`` whose write was committed."""
-    fs, jvm, p = _fs(spark, target)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_version(spark: SparkSession, target: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{target}/v={version}")
-
-
-def latest(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete version of a target table, or None."""
-    versions = complete_versions(spark, target)
-    return read_version(spark, target, versions[-1]) if versions else None
-
-
-class VersionedTarget:
-    """A keyed table merged batch by batch into versions ``v=<batch id>``."""
 
-    def __init__(self, path: str, schema: str):
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self._written: list[int] = []
+class BatchTable:
+    """A keyed table kept as one folder per micro-batch, ``batch=<id>``.
 
-    def base(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        older = [v for v in complete_versions(spark, self.path) if v < batch_id]
-        if older:
-            return read_version(spark, self.path, older[-1])
-        return spark.createDataFrame([], self.schema)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        if batch_id not in self._written:
-            self._written.append(batch_id)
+    Every ``merge_every`` batches, all earlier ones are merged into ``merged=<id>``, which replaces them for readers.
+    Replaced folders are deleted if this object wrote them; those of earlier runs are left in place.
+    """
 
-    def cleanup(self, spark: SparkSession) -> None:
-        """Drop versions this run wrote, except the newest two: a batch re-run after a stop reads the one
-        before its own."""
-        fs, jvm, _ = _fs(spark, self.path)
-        while len(self._written) > 2:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={self._written.pop(0)}"), True)
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], merge_every: int = MERGE_EVERY):
+        self.spark, self.path, self.schema, self.merge, self.merge_every = spark, path.rstrip("/"), schema, merge, merge_every
+        self.written: list[tuple[int, str]] = []
+
+    def _hadoop(self, path: str):
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
+
+    def _complete(self, kind: str) -> dict[int, str]:
+        """Folders of a kind whose write was committed, by batch id."""
+        files, pattern = self._hadoop(f"{self.path}/{kind}=*/_SUCCESS")
+        folders = [found.getPath().getParent() for found in files.globStatus(pattern) or []]
+        return {int(folder.getName().split("=")[1]): folder.toString() for folder in folders}
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The table merged by key; with ``before``, as it was before that batch."""
+        wanted = lambda folders: {i: path for i, path in folders.items() if before is None or i < before}
+        merged = wanted(self._complete("merged"))
+        newest = max(merged, default=-1)
+        paths = [merged[newest]] if merged else []
+        paths += [path for i, path in wanted(self._complete("batch")).items() if i > newest]
+        return self.merge(self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what a batch adds.  Batches before it are final, so this is also when they may be merged."""
+        if batch_id and batch_id % self.merge_every == 0:
+            self._store(self.rows(before=batch_id), "merged", batch_id - 1)
+            for old in [entry for entry in self.written[:-1] if entry[0] < batch_id]:
+                files, folder = self._hadoop(old[1])
+                files.delete(folder, True)
+                self.written.remove(old)
+        self._store(rows, "batch", batch_id)
+
+    def _store(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        path = f"{self.path}/{kind}={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        self.written.append((batch_id, path))
 
 
 def view_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -100,52 +87,39 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 INTERACTIONS_SCHEMA = "SessionID bigint, ItemID bigint, Timestamp timestamp, rows_seen bigint"
 
 
-def merge_interactions(base: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keyed merge of (SessionID, ItemID): earliest Timestamp, summed rows_seen."""
-    return base.unionByName(batch).groupBy("SessionID", "ItemID").agg(F.min("Timestamp").alias("Timestamp"), F.sum("rows_seen").cast("long").alias("rows_seen"))
+def merge_interactions(rows: DataFrame) -> DataFrame:
+    """One row per (SessionID, ItemID): earliest Timestamp, summed rows_seen."""
+    return rows.groupBy("SessionID", "ItemID").agg(F.min("Timestamp").alias("Timestamp"), F.sum("rows_seen").alias("rows_seen"))
 
 
 def interactions_batch(views: DataFrame) -> DataFrame:
-    return views.select(
-        F.col("session_id").alias("SessionID"), F.col("item_id").alias("ItemID"), day_plus_ms("eventdate", "timeframe").alias("Timestamp")
-    ).groupBy("SessionID", "ItemID").agg(F.min("Timestamp").alias("Timestamp"), F.count(F.lit(1)).cast("long").alias("rows_seen"))
+    time = day_plus_ms("eventdate", "timeframe").alias("Timestamp")
+    return merge_interactions(views.select(F.col("session_id").alias("SessionID"), F.col("item_id").alias("ItemID"), time, F.lit(1).cast("long").alias("rows_seen")))
 
 
-def run_view_interactions(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+def run_view_interactions(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Deduplicated interaction table (earliest time, rows seen) maintained from the view stream."""
-    table = VersionedTarget(target, INTERACTIONS_SCHEMA)
+    table = BatchTable(spark, target, INTERACTIONS_SCHEMA, merge_interactions, merge_every)
+    _run(view_stream(spark, source, max_files), lambda batch, batch_id: table.write(interactions_batch(batch), batch_id), checkpoint)
+    return table.rows()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_interactions(table.base(batch.sparkSession, batch_id), interactions_batch(batch))
-        table.write(merged, batch_id)
-        table.cleanup(batch.sparkSession)
 
-    _run(view_stream(spark, source, max_files), handle, checkpoint)
-    return latest(spark, target) or spark.createDataFrame([], INTERACTIONS_SCHEMA)
+DAILY_SCHEMA = "eventdate date, item_id bigint, session_id bigint, views bigint"
 
 
-DAILY_SCHEMA = "eventdate date, item_id bigint, session_id bigint, views bigint"
+def merge_daily(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("eventdate", "item_id", "session_id").agg(F.sum("views").alias("views"))
 
 
-def run_daily_item_popularity(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+def run_daily_item_popularity(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Per (eventdate, item): distinct sessions and views, from the stream; late rows count on their own day.
 
-    The target keeps one row per (day, item, session) with its view count, so distinct sessions stay
-    exact under any batch split; the report is an aggregate over it.
+    The table keeps one row per (day, item, session) with its view count, so distinct sessions stay exact under any
+    batch split; the report is an aggregate over it.
     """
-    table = VersionedTarget(target, DAILY_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("eventdate", "item_id", "session_id").agg(F.count(F.lit(1)).cast("long").alias("views"))
-        merged = table.base(batch.sparkSession, batch_id).unionByName(counts).groupBy("eventdate", "item_id", "session_id").agg(
-            F.sum("views").cast("long").alias("views")
-        )
-        table.write(merged, batch_id)
-        table.cleanup(batch.sparkSession)
-
-    _run(view_stream(spark, source, max_files), handle, checkpoint)
-    cells = latest(spark, target) or spark.createDataFrame([], DAILY_SCHEMA)
-    return cells.groupBy("eventdate", "item_id").agg(F.count(F.lit(1)).cast("long").alias("sessions"), F.sum("views").cast("long").alias("views"))
+    table = BatchTable(spark, target, DAILY_SCHEMA, merge_daily, merge_every)
+    _run(view_stream(spark, source, max_files), lambda batch, batch_id: table.write(merge_daily(batch.withColumn("views", F.lit(1).cast("long"))), batch_id), checkpoint)
+    return table.rows().groupBy("eventdate", "item_id").agg(F.count(F.lit(1)).alias("sessions"), F.sum("views").alias("views"))
 
 
 INCIDENCE_SCHEMA = "SessionID bigint, ItemID bigint"
@@ -171,30 +145,48 @@ def pair_delta(base_incidence: DataFrame, batch_incidence: DataFrame) -> tuple[D
     return new, delta
 
 
-def run_item_pair_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+def merge_pairs(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("item_a", "item_b").agg(F.sum("total_ocr_dupla").alias("total_ocr_dupla"))
+
+
+def run_item_pair_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Co-session pair counts of items maintained from the view stream; the result equals the batch
     transition statistics over everything that arrived, whatever the batch split or order."""
-    incidence = VersionedTarget(f"{target}/incidence", INCIDENCE_SCHEMA)
-    pairs = VersionedTarget(f"{target}/pairs", PAIRS_SCHEMA)
+    # items of a session are written once, by the batch that brings them first
+    incidence = BatchTable(spark, f"{target}/incidence", INCIDENCE_SCHEMA, lambda rows: rows, merge_every)
+    pairs = BatchTable(spark, f"{target}/pairs", PAIRS_SCHEMA, merge_pairs, merge_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        base_inc = incidence.base(s, batch_id)
-        base_pairs = pairs.base(s, batch_id)
         rows = batch.select(F.col("session_id").alias("SessionID"), F.col("item_id").alias("ItemID"))
-        new, delta = pair_delta(base_inc, rows)
-        merged_pairs = base_pairs.unionByName(delta).groupBy("item_a", "item_b").agg(F.sum("total_ocr_dupla").cast("long").alias("total_ocr_dupla"))
-        # pairs first: a version of the pairs is only used when the incidence of the same batch is complete
-        pairs.write(merged_pairs, batch_id)
-        incidence.write(base_inc.unionByName(new), batch_id)
-        pairs.cleanup(s)
-        incidence.cleanup(s)
+        new, delta = pair_delta(incidence.rows(before=batch_id), rows)
+        pairs.write(merge_pairs(delta), batch_id)
+        incidence.write(new, batch_id)
+
+    _run(view_stream(spark, source, max_files), handle, checkpoint)
+    return P.transition_probabilities(pairs.rows())
+
+
+def run_pair_graph_window(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, days: int = 16,
+                          merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Filtered item-pair graph of the last ``days`` days, written anew to ``target/graph`` with every batch.
+
+    A late view can change places in its session, leave the window or move its end back, and each shifts counts of many
+    pairs.  So the interactions are kept batch by batch and the graph is computed from those inside the window.
+    """
+    table = BatchTable(spark, f"{target}/interactions", INTERACTIONS_SCHEMA, merge_interactions, merge_every)
+    graph = f"{target}/graph"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.write(interactions_batch(batch), batch_id)
+        window_graph(table.rows(), days).write.mode("overwrite").parquet(graph)
 
     _run(view_stream(spark, source, max_files), handle, checkpoint)
-    done = complete_versions(spark, f"{target}/incidence")
-    if not done:
-        return P.transition_probabilities(spark.createDataFrame([], PAIRS_SCHEMA))
-    return P.transition_probabilities(read_version(spark, f"{target}/pairs", done[-1]))
+    return spark.read.parquet(graph) if table.written else window_graph(table.rows(), days)
+
+
+def window_graph(interactions: DataFrame, days: int) -> DataFrame:
+    timed = interactions.where(F.col("Timestamp").isNotNull()).drop("rows_seen")
+    return P.pair_graph(I.recency_filter(timed, days))
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -223,3 +215,9 @@ def stream_item_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the pair-count stream over the folder's view log and return the pair statistics."""
     target, ckpt = _paths(spark, "pairs")
     return run_item_pair_counts(spark, _source(base_dir), target, ckpt)
+
+
+def stream_pair_graph_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the pair-graph stream over the folder's view log and return the graph of the last 16 days."""
+    target, ckpt = _paths(spark, "graph")
+    return run_pair_graph_window(spark, _source(base_dir), target, ckpt)
