@@ -7,6 +7,8 @@ Jobs that persist tables write under ``out_dir`` when one is given (or the sessi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from sessionflow.operators import interactions as I
 from sessionflow.operators import pairs as P
 from sessionflow.operators import sessions as S
 from sessionflow.operators.ordering import global_row_number
-from sessionflow.session import output_dir
+from sessionflow.session import checkpoint_dir, output_dir
 from sessionflow.sources.sinks import write_table
 from sessionflow.sources.tables import read_table
 
@@ -76,6 +78,25 @@ def top_co_viewed_items(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     return P.top_neighbours(P.pair_counts(incidence), P.item_pair_totals(incidence), k)
 
 
+def session_length_capped_pairs(spark: SparkSession, base_dir: str, max_len: int = 15) -> DataFrame:
+    """Pair statistics over all sessions beside those over sessions of at most ``max_len`` items.
+
+    Shows how far very long sessions, often bots, shape each pair: ``long_share`` of its sessions are longer.
+    """
+    incidence = _incidence(spark, base_dir)
+    short = incidence.groupBy("SessionID").agg(F.count(F.lit(1)).alias("length")).where(F.col("length") <= max_len)
+    capped = incidence.join(short, "SessionID", "left_semi")
+    capped_pairs = P.pair_counts(capped).withColumnRenamed("total_ocr_dupla", "capped_ocr_dupla")
+    capped_totals = P.item_pair_totals(capped).withColumnRenamed("total_ocr", "capped_ocr")
+    every = P.transition_probabilities(P.pair_counts(incidence), P.item_pair_totals(incidence))
+    both = every.join(capped_pairs, ["item_a", "item_b"], "left").join(capped_totals, "item_a", "left").fillna(0, ["capped_ocr_dupla", "capped_ocr"])
+    return both.select(
+        *every.columns, "capped_ocr_dupla", "capped_ocr",
+        F.when(F.col("capped_ocr") > 0, F.col("capped_ocr_dupla") / F.col("capped_ocr")).alias("capped_prob"),
+        (1 - F.col("capped_ocr_dupla") / F.col("total_ocr_dupla")).alias("long_share"),
+    )
+
+
 def _window_counts(spark: SparkSession, base_dir: str, days: int = PAIR_DAYS) -> DataFrame:
     sessions = P.prepared_sessions(_views(spark, base_dir), days)
     return P.pair_counts(sessions.select("SessionID", "ItemID"))
@@ -265,6 +286,15 @@ SELECT p.item_a, p.item_b, p.total_ocr_dupla::BIGINT AS total_ocr_dupla, t.total
        p.total_ocr_dupla / t.total_ocr AS prob
 FROM pairs p JOIN tot t USING (item_a)"""
 
+LENGTH_CAPPED_PAIRS_SQL = f"""WITH {_INTERACTIONS_SQL},
+sized AS (SELECT SessionID, ItemID, count(*) OVER (PARTITION BY SessionID) <= 15 AS short FROM inter),
+pairs AS (SELECT a.ItemID AS item_a, b.ItemID AS item_b, count(*) AS n, count(*) FILTER (a.short) AS capped
+          FROM sized a JOIN sized b ON a.SessionID = b.SessionID AND a.ItemID <> b.ItemID GROUP BY 1, 2),
+sums AS (SELECT *, sum(n) OVER (PARTITION BY item_a) AS total, sum(capped) OVER (PARTITION BY item_a) AS capped_total FROM pairs)
+SELECT item_a, item_b, n AS total_ocr_dupla, total::BIGINT AS total_ocr, n / total AS prob, capped AS capped_ocr_dupla,
+       capped_total::BIGINT AS capped_ocr, CASE WHEN capped_total > 0 THEN capped / capped_total END AS capped_prob, 1 - capped / n AS long_share
+FROM sums"""
+
 TOP_CO_VIEWED_SQL = f"""WITH tp AS ({TRANSITION_PROBABILITIES_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY item_a ORDER BY total_ocr_dupla DESC, item_b) AS rank FROM tp)
 SELECT item_a, rank::INTEGER AS rank, item_b, total_ocr_dupla, prob FROM r WHERE rank <= 10"""
@@ -325,16 +355,38 @@ def rank_item_knn(spark: SparkSession, base_dir: str, days_test: int = 7, size:
     return B.recommend(B.answered_test_rows(split), B.train_session_cosine(split), B.popular_train_items(split, size), size)
 
 
-def holdout_evaluate_baselines(spark: SparkSession, base_dir: str, days_test: int = 7, size: int = 100) -> DataFrame:
-    """Popularity, co-occurrence and item-kNN ranked on the same held-out rows, with MRR@10, nDCG@10, hit@20."""
-    split = _split(spark, base_dir, days_test)
-    rows = B.answered_test_rows(split)
+def baseline_quality(split: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """MRR@10, nDCG@10 and hit@20 of popularity, co-occurrence and item-kNN, learned from ``split``'s train rows."""
     popular = B.popular_train_items(split, size)
     pop = rows.select("SessionID", "ItemID", "last", popular.alias("items"))
     co = B.recommend(rows, B.history_documents_cooccurrence(split), popular, size)
     knn = B.recommend(rows, B.train_session_cosine(split), popular, size)
     return B.rank_quality(pop, "most_popular").unionByName(B.rank_quality(co, "cooccurrence")).unionByName(B.rank_quality(knn, "item_knn"))
 
+
+def holdout_evaluate_baselines(spark: SparkSession, base_dir: str, days_test: int = 7, size: int = 100) -> DataFrame:
+    """Popularity, co-occurrence and item-kNN ranked on the same held-out rows, with MRR@10, nDCG@10, hit@20."""
+    split = _split(spark, base_dir, days_test)
+    return baseline_quality(split, B.answered_test_rows(split), size)
+
+
+def training_window_study(spark: SparkSession, base_dir: str, windows: tuple[int, ...] = (8, 16, 30), size: int = 100) -> DataFrame:
+    """How many days of views to train on: data kept and baseline quality for each window, on the same last day."""
+    checkpoint_dir(spark)
+    split = _split(spark, base_dir, 1).checkpoint()
+    rows = B.answered_test_rows(split).checkpoint()
+    studies = []
+    for days in windows:
+        train = I.recency_filter(split, days).where("split = 'train'")
+        kept = train.agg(F.count(F.lit(1)).alias("train_rows"), F.count_distinct("SessionID").alias("train_sessions"), F.count_distinct("ItemID").alias("train_items"))
+        known = rows.join(train.select("ItemID", F.lit(1.0).alias("known")).distinct(), "ItemID", "left").agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("known_share"))
+        data = [frame.select(F.lit(days).alias("days"), "*") for frame in (kept, known, baseline_quality(train, rows, size))]
+        studies.append(data[2].join(data[0], "days").join(data[1], "days").select(
+            "days", "model", "train_rows", "train_sessions", "train_items", "count", "known_share", "mrr_at_10", "ndcg_at_10", "hit_at_20"
+        ))
+    return reduce(DataFrame.unionByName, studies)
+
+
 # The session table without its randomly drawn candidate lists (which no SQL can restate).
 VIEW_SESSIONS_WITHOUT_CANDIDATES_SQL = f"""WITH {_INTERACTIONS_SQL},
 recent AS (SELECT * FROM inter WHERE Timestamp >= (SELECT max(Timestamp) FROM inter) - INTERVAL 16 DAY),

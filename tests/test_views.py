@@ -1,7 +1,7 @@
 from collections import Counter
 
 from sessionflow.plans import views as V
-from tests.helpers import assert_same
+from tests.helpers import assert_same, duck
 
 
 def test_time_split(spark, sf001):
@@ -109,3 +109,23 @@ def test_history_cooccurrence_counts_every_history(spark, odd):
         want.update((a, b) for a in known for b in known if a != b)
     got = {(r["item_a"], r["item_b"]): r["score"] for r in V.history_cooccurrence_scores(spark, odd).collect()}
     assert got == want
+
+
+def test_pairs_without_long_sessions(spark, odd):
+    assert_same(V.session_length_capped_pairs(spark, odd), odd, V.LENGTH_CAPPED_PAIRS_SQL)
+
+
+def test_training_windows_differ_in_train_rows_alone(spark, odd):
+    con = duck(odd)
+    con.execute(f"CREATE TEMP TABLE seen AS {V.TIME_SPLIT_SQL}")
+    rows = {(r["days"], r["model"]): r for r in V.training_window_study(spark, odd, windows=(3, 8)).collect()}
+    assert len(rows) == 6 and len({r["count"] for r in rows.values()}) == 1
+    for days in (3, 8):
+        train = f"(SELECT * FROM seen, (SELECT max(Timestamp) AS t FROM seen) WHERE Timestamp >= t - INTERVAL {days} DAY AND Timestamp < t - INTERVAL 1 DAY)"
+        want = con.execute(f"""SELECT count(*), count(DISTINCT SessionID), count(DISTINCT ItemID),
+            (SELECT avg((ItemID IN (SELECT ItemID FROM {train}))::INT) FROM
+               (SELECT *, row_number() OVER (PARTITION BY SessionID ORDER BY Timestamp, ItemID) AS place FROM seen)
+             WHERE place > 1 AND Timestamp >= (SELECT max(Timestamp) FROM seen) - INTERVAL 1 DAY) FROM {train}""").fetchall()[0]
+        for model in ("most_popular", "cooccurrence", "item_knn"):
+            r = rows[days, model]
+            assert (r["train_rows"], r["train_sessions"], r["train_items"]) == want[:3] and abs(r["known_share"] - want[3]) < 1e-9
