@@ -117,3 +117,10 @@ def with_negatives(positives: DataFrame, each: int, seed: int = 11) -> DataFrame
     clicks_before = F.sum(1 - F.col("drawn")).over(reader.orderBy("r", "drawn").rowsBetween(Window.unboundedPreceding, 0))
     found = both.select("user_id", "drawn", (F.col("r") + clicks_before).alias("a")).where("drawn = 1")
     return labelled.unionByName(found.join(articles, "a").select("user_id", "article_id", F.lit(0).alias("label")))
+
+
+# Reference SQL (DuckDB dialect) of the session check.
+ARTICLE_SESSION_CHECK_SQL = """SELECT session_id, count(*) AS clicks, count(DISTINCT c) AS distinct_clicks, max(session_size)::INTEGER AS recorded,
+       min(click_timestamp) AS first_click, min(session_start) AS start, count(DISTINCT user_id) AS users
+FROM article_clicks c GROUP BY 1
+HAVING max(session_size) <> count(DISTINCT c) OR min(click_timestamp) < min(session_start) OR count(DISTINCT user_id) > 1"""

@@ -330,3 +330,26 @@ def train_router_forest(spark: SparkSession, base_dir: str, trees: int = 30, dep
     names = IndexToString(inputCol="_p", outputCol="predicted", labels=model.stages[0].labels)
     scored = names.transform(model.transform(weighted))
     return scored.select("session_line", "set", "label", "predicted", F.array_max(vector_to_array("_prob")).alias("probability"))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what some jobs return.
+
+CATALOGUE_COVERAGE_SQL = """WITH ks AS (SELECT unnest([5, 20])::INTEGER AS k),
+shown AS (SELECT DISTINCT model, k, unnest(items[1:k]) AS item_id FROM rank_lists, ks WHERE items IS NOT NULL)
+SELECT model, k, count(m.item_id) AS covered_items, count(m.item_id) / (SELECT count(*) FROM item_meta) AS coverage
+FROM shown LEFT JOIN item_meta m USING (item_id) GROUP BY 1, 2"""
+
+REMAPPED_IDS_SQL = """WITH ids AS (SELECT item_id AS item, row_number() OVER (ORDER BY item_id) AS row_idx FROM item_vectors),
+listed AS (SELECT list_id, generate_subscripts(items, 1)::INTEGER AS pos, unnest(items) AS item FROM rank_lists)
+SELECT list_id, pos, item, coalesce(row_idx, 0) AS row_idx FROM listed LEFT JOIN ids USING (item)"""
+
+ROUTED_LISTS_SQL = """WITH lines AS (
+  SELECT line_no AS session_line, len(user_history)::INTEGER AS step, CASE WHEN len(user_history) <= 2 THEN 'most_popular' ELSE 'gru_session' END AS chosen
+  FROM session_logs WHERE line_no IN (SELECT session_line FROM rank_lists))
+SELECT l.session_line, step, chosen, items FROM lines l LEFT JOIN rank_lists r ON r.session_line = l.session_line AND r.model = l.chosen"""
+
+HARDEST_NEGATIVES_SQL = """WITH v AS (SELECT item_id, vector::DOUBLE[] AS v, sqrt(list_inner_product(vector::DOUBLE[], vector::DOUBLE[])) AS norm FROM item_vectors WHERE vector IS NOT NULL),
+listed AS (SELECT DISTINCT list_id, item_bought AS anchor, unnest(items) AS item FROM rank_lists JOIN session_logs ON line_no = session_line),
+scored AS (SELECT list_id, anchor, item, list_inner_product(a.v, b.v) / (a.norm * b.norm) AS cosine
+           FROM listed JOIN v a ON a.item_id = anchor JOIN v b ON b.item_id = item WHERE item <> anchor AND item <> 0 AND a.norm > 0 AND b.norm > 0)
+SELECT list_id, anchor, item AS hardest, cosine FROM scored QUALIFY row_number() OVER (PARTITION BY list_id ORDER BY cosine DESC, item) = 1"""

@@ -670,3 +670,18 @@ def sample_domain_balanced_views(spark: SparkSession, base_dir: str, n_views: in
     chosen = drawn.select("session_id", "event_pos", "event_type").unionByName(buys.select("session_id", "event_pos", "event_type"))
     val = _uniform("session_id", "event_pos", seed=seed + 1) < F.lit(val_share)
     return chosen.withColumn("set", F.when(val, F.lit("val")).otherwise(F.lit("train")))
+
+
+_SCALED_ROWS_SQL = f"""WITH rows AS (
+  SELECT s.session_id, s.event_pos, m.price, s.step, s.cum_minutes, h.split = 'train' AS train
+  FROM ({STEP_AND_GAPS_SQL}) s JOIN ({EXPLODED_EVENTS_SQL}) e ON e.session_id = s.session_id AND e.event_pos = s.event_pos
+  LEFT JOIN item_meta m ON e.event_type = 'view' AND m.item_id = try_cast(trim(e.event_info) AS BIGINT)
+  JOIN ({HOLDOUT_SPLIT_SQL}) h ON h.line_no = s.session_id)"""
+
+STANDARDIZED_SQL = f"""{_SCALED_ROWS_SQL},
+fit AS (SELECT avg(price) AS p, stddev_pop(price) AS ps, avg(step) AS s, stddev_pop(step) AS ss, avg(cum_minutes) AS c, stddev_pop(cum_minutes) AS cs FROM rows WHERE train)
+SELECT session_id, event_pos, [(price - p) / ps, (step - s) / ss, (cum_minutes - c) / cs] AS features FROM rows, fit"""
+
+MINMAX_SQL = f"""{_SCALED_ROWS_SQL},
+fit AS (SELECT min(price) AS p, max(price) - min(price) AS ps, min(step) AS s, max(step) - min(step) AS ss, min(cum_minutes) AS c, max(cum_minutes) - min(cum_minutes) AS cs FROM rows WHERE train)
+SELECT session_id, event_pos, [round((price - p) / ps, 3), round((step - s) / ss, 3), round((cum_minutes - c) / cs, 3)] AS features FROM rows, fit"""

@@ -221,3 +221,11 @@ def stream_pair_graph_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the pair-graph stream over the folder's view log and return the graph of the last 16 days."""
     target, ckpt = _paths(spark, "graph")
     return run_pair_graph_window(spark, _source(base_dir), target, ckpt)
+
+
+# Reference SQL (DuckDB dialect) of the tables that the streams keep.
+
+INTERACTIONS_SQL = """SELECT session_id AS SessionID, item_id AS ItemID, min(eventdate::TIMESTAMP + to_milliseconds(timeframe)) AS Timestamp,
+       count(*) AS rows_seen FROM view_log GROUP BY 1, 2"""
+
+DAILY_SQL = "SELECT eventdate, item_id, count(DISTINCT session_id) AS sessions, count(*) AS views FROM view_log GROUP BY 1, 2"

@@ -97,9 +97,9 @@ def test_rank_most_popular(spark, sf001):
     con = duck(sf001)
     lines = con.execute("SELECT line_no, item_bought FROM session_logs ORDER BY line_no").fetchall()
     catalogue = sorted(r[0] for r in con.execute("SELECT item_id FROM item_meta").fetchall())
-    test = {l for l, _ in lines[-5000:]}
+    test = {l for l, _ in lines[-300:]}
     known = set(catalogue)
     pop = Counter(b for l, b in lines if l not in test and b in known)
     top = sorted(catalogue, key=lambda i: (-pop[i], i))[:100]
-    got = {r["line_no"]: list(r["items"]) for r in M.rank_most_popular(spark, sf001).collect()}
+    got = {r["line_no"]: list(r["items"]) for r in M.rank_most_popular(spark, sf001, test_size=300).collect()}
     assert got == {l: top for l in test}

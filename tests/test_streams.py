@@ -6,10 +6,6 @@ from sessionflow.sources.tables import read_table
 from sessionflow.streaming import views as S
 from tests.helpers import assert_same, rows_of_spark
 
-INTERACTIONS_SQL = """SELECT session_id AS SessionID, item_id AS ItemID, min(eventdate::TIMESTAMP + to_milliseconds(timeframe)) AS Timestamp,
-count(*) AS rows_seen FROM view_log GROUP BY 1, 2"""
-DAILY_SQL = "SELECT eventdate, item_id, count(DISTINCT session_id) AS sessions, count(*) AS views FROM view_log GROUP BY 1, 2"
-
 
 @pytest.fixture(scope="module")
 def arriving(spark, odd, tmp_path_factory):
@@ -19,7 +15,7 @@ def arriving(spark, odd, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("run, sql", [(S.run_view_interactions, INTERACTIONS_SQL), (S.run_daily_item_popularity, DAILY_SQL)])
+@pytest.mark.parametrize("run, sql", [(S.run_view_interactions, S.INTERACTIONS_SQL), (S.run_daily_item_popularity, S.DAILY_SQL)])
 def test_batches_add_up(spark, odd, arriving, tmp_path, run, sql):
     assert_same(run(spark, arriving, str(tmp_path / "table"), str(tmp_path / "log"), max_files=1, merge_every=2), odd, sql)
     batches = sorted(p.name for p in (tmp_path / "table").iterdir())
