@@ -1,5 +1,9 @@
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+
+from sessionflow.operators.factors import best_unseen
 from sessionflow.plans import clicks as C
 from sessionflow.sources.tables import read_table
 from tests.helpers import duck
@@ -33,6 +37,23 @@ def test_factor_lists_follow_the_readers_group(spark):
     assert len(own) == 300 * 20 and sum(own) >= 0.9 * len(own)
 
 
+def test_factor_lists_equal_scoring_every_article(spark):
+    # made-up factors: readers of all directions, one without any, and articles of very different norms
+    rng = np.random.default_rng(8)
+    readers, articles = rng.normal(size=(80, 8)), rng.normal(size=(3000, 8)) * rng.exponential(size=(3000, 1))
+    readers[7] = 0
+    clicked = {(u, int(a)) for u in range(80) for a in np.argsort(-articles @ readers[u])[: u * 3 : 2]} | {(u, u) for u in range(80)}
+    clicked |= {(79, a) for a in range(2990)}
+    table = lambda factors: spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(factors)], "id int, features array<double>")
+    model = SimpleNamespace(userFactors=table(readers), itemFactors=table(articles))
+    got = best_unseen(model, spark.createDataFrame(sorted(clicked), "u int, a int"), 20).collect()
+    want = set()
+    for u, scores in enumerate(readers @ articles.T):
+        unseen = [a for a in np.argsort(-scores, kind="stable").tolist() if (u, a) not in clicked]
+        want |= {(u, a, place) for place, a in enumerate(unseen[:20], 1)}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
 def test_negatives_are_uniform_over_unclicked_articles(spark):
     # made-up clicks: reader 1 knows 2 of 10 articles, reader 2 all but one, reader 3 every one
     positives = [(1, 10), (1, 70)] + [(2, a * 10) for a in range(9)] + [(3, a * 10) for a in range(10)]
