@@ -28,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUCKETS = 1 << 10
 STEPS = 20
+#: words over which repetition is measured at a time, and the fewest from which it says anything
+STRETCH = 1000
+FEWEST = 10
 #: what the bytes of a text count as
 UPPER, LOWER, DIGIT, BLANK, STOP, SIGN, HIGH = range(7)
 #: property: (good below, bad above)
@@ -70,22 +73,38 @@ def properties(column: pa.Array) -> np.ndarray:
         long = [w for w in words if len(w) > 3]
         short = sum(len(w) < 4 and w.isalnum() for w in words)
         # of a few words, the share of long ones says nothing
-        share = len(long) / (len(long) + short) if len(long) + short >= 20 else np.mean(LABELLERS["words of over three letters"])
-        out[k, 2:] = sum(map(eq, words, words[1:])) / max(1, len(words)), len(words) / (1 + sentences[k]), 1 - len(set(long)) / max(1, len(long)), share
+        share = len(long) / (len(long) + short) if len(long) + short >= 20 else np.nan
+        out[k, 2:] = sum(map(eq, words, words[1:])) / max(1, len(words)), len(words) / (1 + sentences[k]), repetition(long), share
     return out
 
 
+def repetition(words: list[str]) -> float:
+    """Share of repeated words, averaged over stretches of about ``STRETCH`` words, as it grows with the length of clean texts too.
+
+    Passages that come again beyond a stretch show as repeated runs of four words, which stay rare in clean texts of any length.
+    NaN, on which no one votes, for fewer than ``FEWEST`` words.
+    """
+    if len(words) < FEWEST:
+        return np.nan
+    pieces = max(1, round(len(words) / STRETCH))
+    ends = [k * len(words) // pieces for k in range(pieces + 1)]
+    near = sum(1 - len(set(words[a:b])) / (b - a) for a, b in zip(ends, ends[1:])) / pieces
+    if pieces == 1:
+        return near
+    return max(near, 1 - len(set(zip(words, words[1:], words[2:], words[3:]))) / (len(words) - 3))
+
+
 def votes(values: np.ndarray) -> np.ndarray:
-    """1 good, -1 bad, 0 no opinion."""
+    """1 good, -1 bad, 0 no opinion, 2 nothing to look at."""
     good, bad = np.array([*LABELLERS.values()]).T
-    return np.where(values < good, 1, np.where(values > bad, -1, 0))
+    return np.where(np.isnan(values), 2, np.where(values < good, 1, np.where(values > bad, -1, 0)))
 
 
 def posteriors(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Probability of good for each pattern of votes, by expectation-maximisation.
 
     A labeller's accuracy is how often it votes what on good and on bad texts, silence included, as most labellers
-    know one fault and say little of texts without it.  It starts from the texts on which no labeller votes bad.
+    know one fault and say little of texts without it.  Where it has nothing to look at, it does not count.  It starts from the texts on which no labeller votes bad.
     """
     good = np.where((patterns < 0).any(1), 0.1, 0.9)
     for _ in range(STEPS):
@@ -103,9 +122,9 @@ def bucket(name: str) -> int:
 
 
 def hashed_features(values: np.ndarray) -> np.ndarray:
-    """Buckets of the features of each text: every property by its range, and pairs of these."""
+    """Buckets of the features of each text: every property by its range, and pairs of these.  NaN is a range of its own."""
     good, bad = np.array([*LABELLERS.values()]).T
-    level = np.clip(np.floor(4 * (values - good) / (bad - good)), -2, 5).astype(int)
+    level = np.nan_to_num(np.clip(np.floor(4 * (values - good) / (bad - good)), -2, 5), nan=6).astype(int)
     names = {}
 
     def hashed(k: int, a: int, m: int = -1, b: int = 0) -> int:
