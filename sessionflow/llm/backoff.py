@@ -11,7 +11,8 @@ for the empty state (c(w) + 1) / (N + V + 1).
 
 The model is never in one place.  Documents fall into blocks of bounded size by a hash of their id.  Each block
 lists the n-grams it holds with their training counts, the lists are added up in parts by n-gram hash, and every block
-gets the sums of its own n-grams back, which are all the arcs its texts can take.
+gets back what the others counted of its own n-grams, which are all the arcs its texts can take.  Most long n-grams occur
+in one block alone, so most of these numbers are 0 and take next to no room.
 """
 
 from __future__ import annotations
@@ -67,20 +68,39 @@ class Grams:
         self.keys, places = np.unique(np.concatenate(ends), return_inverse=True)
         self.places = places.astype(np.int32).reshape(order, -1)
 
+    def counts(self, training: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in the texts where ``training`` is true."""
+        # the END before a text is only a state to start from; END is counted where the text ends
+        counted = np.repeat(training, self.lengths + 1) & ~self.first
+        counts = np.zeros(len(self.keys), np.int64)
+        for places in self.places:
+            counts += np.bincount(places[counted], minlength=len(counts))
+        counts[self.keys == 0] = 0
+        return counts
+
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     x = (a ^ (a >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + b
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def bytewise(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then their second bytes, and so on: most of these are 0 and compress well."""
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_bytewise(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(columns.T).view(">u8").ravel().astype(np.uint64)
+
+
 def packed(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, their first bytes first: most of these are 0 and compress well."""
-    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as differences."""
+    return bytewise(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(columns.T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+    return np.cumsum(from_bytewise(data), dtype=np.uint64)
 
 
 def part_starts(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -90,36 +110,29 @@ def part_starts(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def list_grams(order: int, parts: int):
     def listed(block: pa.Table) -> pa.Table:
-        texts, training = block["text"].to_pylist(), block["training"].to_numpy()
-        grams = Grams(texts, order)
-        counted = np.repeat(training, grams.lengths + 1)
-        # the END before a text is only a state to start from; END is counted where the text ends
-        counts = np.zeros(len(grams.keys), np.int64)
-        for k in range(order):
-            counts += np.bincount(grams.places[k][counted & ~grams.first], minlength=len(counts))
-        counts[grams.keys == 0] = 0
+        grams = Grams(block["text"].to_pylist(), order)
+        counts = grams.counts(block["training"].to_numpy())
         starts = [0, *part_starts(grams.keys, parts), len(grams.keys)]
         cut = list(zip(starts, starts[1:]))
-        counts = counts.astype("<i4")
         return pa.table({
             "block": pa.array([block["block"][0].as_py()] * parts, pa.int64()), "part": pa.array(range(parts), pa.int64()),
-            "keys": pa.array([packed(grams.keys[a:b]) for a, b in cut], pa.binary()), "counts": pa.array([counts[a:b].tobytes() for a, b in cut], pa.binary()),
+            "keys": pa.array([packed(grams.keys[a:b]) for a, b in cut], pa.binary()), "counts": pa.array([bytewise(counts[a:b]) for a, b in cut], pa.binary()),
         })
 
     return listed
 
 
 def add_up(part: pa.Table) -> pa.Table:
-    """Training counts of all blocks for the n-grams that each block listed, and this part's words and different words."""
+    """What other blocks counted of the n-grams that each block listed, and this part's words and different words."""
     keys = [unpacked(x.as_py()) for x in part["keys"]]
-    counts = np.concatenate([np.frombuffer(x.as_py(), "<i4") for x in part["counts"]])
+    counts = np.concatenate([from_bytewise(x.as_py()) for x in part["counts"]]).astype(np.int64)
     different, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(place, counts, len(different)).astype(np.int64)
     words = sums[different & np.uint64(7) == 1]
-    sums, ends = sums.astype("<i8")[place], np.cumsum([len(k) for k in keys])
+    others, ends = sums[place] - counts, np.cumsum([len(k) for k in keys])
     rows = len(keys)
     return pa.table({
-        "block": part["block"], "part": part["part"], "sums": pa.array([sums[b - len(k) : b].tobytes() for k, b in zip(keys, ends)], pa.binary()),
+        "block": part["block"], "part": part["part"], "others": pa.array([bytewise(others[b - len(k) : b]) for k, b in zip(keys, ends)], pa.binary()),
         "tokens": pa.array([int(words.sum())] + [0] * (rows - 1), pa.int64()), "types": pa.array([int((words > 0).sum())] + [0] * (rows - 1), pa.int64()),
     })
 
@@ -140,10 +153,10 @@ def run_automaton(arcs: list[list[float]], failures: list[list[float]], last: in
 
 
 def score_block(order: int, strength: float, tokens: int, types: int, id_column: str):
-    def scored(block: pa.Table, sums: pa.Table) -> pa.Table:
+    def scored(block: pa.Table, others: pa.Table) -> pa.Table:
         grams = Grams(block["text"].to_pylist(), order)
-        sums = sums.sort_by("part")["sums"]
-        counts = np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in sums])
+        others = np.concatenate([from_bytewise(x.as_py()) for x in others.sort_by("part")["others"]]).astype(np.int64)
+        counts = grams.counts(block["training"].to_numpy()) + others
         at = np.flatnonzero(~grams.first)
         seen = [counts[grams.places[k][at]] for k in range(order)]
         smooth = (seen[0] + 1) / (tokens + types + 1)
@@ -179,12 +192,12 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, strength: flo
     blocks = size // BLOCK_BYTES + 1
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     lists = texts.groupBy("block").applyInArrow(list_grams(order, blocks), "block long, part long, keys binary, counts binary")
-    sums = stored(lists.groupBy("part").applyInArrow(add_up, "block long, part long, sums binary, tokens long, types long"), "ngram-sums")
+    sums = stored(lists.groupBy("part").applyInArrow(add_up, "block long, part long, others binary, tokens long, types long"), "ngram-sums")
     tokens, types = (x or 0 for x in sums.agg(F.sum("tokens"), F.sum("types")).first())
     kind = docs.schema[id_column].dataType.simpleString()
     return (
         texts.groupBy("block")
-        .cogroup(sums.select("block", "part", "sums").groupBy("block"))
+        .cogroup(sums.select("block", "part", "others").groupBy("block"))
         .applyInArrow(
             score_block(order, strength, tokens, types, id_column),
             f"`{id_column}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

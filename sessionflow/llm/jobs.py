@@ -83,8 +83,8 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log-probability of every document under a bigram model of six of seven parts."""
-    return score_texts(read_documents(spark, base_dir), fold(7) == 2)
+    """Log-probability of every document under a trigram model of six of seven parts."""
+    return score_texts(read_documents(spark, base_dir), fold(7) == 2, order=3)
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
