@@ -181,13 +181,14 @@ def score_block(order: int, strength: float, tokens: int, types: int, id_column:
 def score_texts(docs: DataFrame, held_out: Column, order: int = 2, strength: float = 8.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
-    Learns from the rows where ``held_out`` is false.  Tokens are the words, A-Z in lower case, and one end.
+    Learns from the rows where ``held_out`` is false or null.  Tokens are the words, A-Z in lower case, and one end.
     ``base_score`` uses the empty state alone, ``score`` the whole model; both are log10 probabilities of the
     text.  A null text is empty: its only token is the end.  Other columns are not read.
     """
     if not 1 <= order <= 7:
         raise ValueError("order must be 1 to 7")
-    texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), (~held_out).alias("training"))
+    training = ~F.coalesce(held_out, F.lit(False))
+    texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), training.alias("training"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
