@@ -15,9 +15,10 @@ from sessionflow.llm.langid import identify_language
 from sessionflow.llm.mixing import mix_sources
 from sessionflow.llm.quality import score_quality
 from sessionflow.llm.secretscan import BASE_RULES, find_secrets
-from sessionflow.llm.sharding import shard_documents
+from sessionflow.llm.sharding import write_shards
 from sessionflow.llm.simhash import near_duplicates
-from sessionflow.llm.tables import read_documents
+from sessionflow.llm.tables import read_documents, removed_at_end
+from sessionflow.session import output_dir, scratch_path
 
 SHARD_BYTES = 64 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -34,9 +35,18 @@ def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS))
 
 
-def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shard of every document; a shard holds at most 64 MiB of text."""
-    return shard_documents(read_documents(spark, base_dir), SHARD_BYTES)
+def document_shards(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the documents in shards of at most 64 MiB of text and return the shard of each.
+
+    Without an output folder the shards are removed when the session ends.
+    """
+    docs, out = read_documents(spark, base_dir), out_dir or output_dir(spark)
+    if out:
+        return write_shards(docs, f"{out}/document_shards", SHARD_BYTES)
+    path = scratch_path(spark, "document-shards")
+    shards = write_shards(docs, path, SHARD_BYTES)
+    removed_at_end(spark, path)
+    return shards
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

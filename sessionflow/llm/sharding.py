@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.llm.tables import stored, text_or_empty
@@ -21,12 +21,13 @@ DEPTH = 60
 ID_BITS = -(1 << 24)
 
 
-def hashed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def hashed(docs: DataFrame, id_column: str, text_column: str, *carried: Column) -> DataFrame:
     spread = F.xxhash64(F.monotonically_increasing_id())
     return docs.select(
         F.col(id_column).alias("id"),
         F.octet_length(text_or_empty(text_column)).cast("long").alias("bytes"),
         F.xxhash64(F.col(id_column)).bitwiseAND(F.lit(ID_BITS)).bitwiseOR(spread.bitwiseAND(F.lit(~ID_BITS))).alias("hash"),
+        *carried,
     )
 
 
@@ -46,14 +47,14 @@ def directory(rows: DataFrame, depth: int, limit: int) -> DataFrame:
     return levels.select("cell", "depth", "prefix").join(buckets, ["depth", "prefix"]).groupBy("cell").agg(found).select("cell", "found.*")
 
 
-def shard_documents(docs: DataFrame, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per input row: id, bytes, shard, depth, shard_bytes, shard_rows.
+def shard_documents(docs: DataFrame, limit: int, id_column: str = "doc_id", text_column: str = "text", *carried: Column) -> DataFrame:
+    """One row per input row: id, bytes, shard, depth, shard_bytes, shard_rows, and the columns ``carried`` along.
 
     ``shard`` is ``s`` and the leading hash bits all its rows share.  No shard is over ``limit`` bytes of text
     but one that holds a single larger document.  A null text has no bytes; rows without id share a hash and
     part like repeated rows.  Other columns are not read.
     """
-    open_rows, settled, depth = stored(hashed(docs, id_column, text_column), "shard-hashes"), [], 0
+    open_rows, settled, depth = stored(hashed(docs, id_column, text_column, *carried), "shard-hashes"), [], 0
     while True:
         depth += STRIDE
         celled = open_rows.withColumn("cell", F.expr(f"shiftrightunsigned(hash, {64 - depth})"))
@@ -64,12 +65,14 @@ def shard_documents(docs: DataFrame, limit: int, id_column: str = "doc_id", text
             break
         open_rows = stored(celled.join(large, "cell", "left_semi").drop("cell"), "shard-hashes")
     bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-    return reduce(DataFrame.union, settled).select(
-        F.col("id").alias(id_column), "bytes", F.concat(F.lit("s"), bits).alias("shard"), "depth", "shard_bytes", "shard_rows"
+    placed = reduce(DataFrame.unionByName, settled)
+    return placed.select(
+        F.col("id").alias(id_column), "bytes", F.concat(F.lit("s"), bits).alias("shard"), "depth", "shard_bytes", "shard_rows", *placed.columns[4 : 4 + len(carried)]
     )
 
 
-def write_shards(docs: DataFrame, path: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Write the documents as Parquet, one folder and one file for each shard.  Ids must be unique and not null."""
-    shards = shard_documents(docs, limit, id_column, text_column).select(id_column, "shard")
-    docs.join(shards, id_column).repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Write every row once as Parquet, one folder and one file for each shard, and return what ``shard_documents`` gives."""
+    placed = shard_documents(docs, limit, id_column, text_column, F.struct("*").alias("row"))
+    placed.select("row.*", F.col("shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+    return placed.drop("row")

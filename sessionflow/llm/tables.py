@@ -25,9 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    removed_at_end(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def removed_at_end(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote under the checkpoint folder when the session ends."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_or_empty(column: str = "text") -> Column:

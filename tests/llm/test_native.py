@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +51,14 @@ def test_shards_split_repeated_rows(spark):
     assert all(r.shard_bytes <= 1000 or r.shard_rows == 1 for r in got)
 
 
+def test_every_row_is_written_once(spark, tmp_path):
+    docs = documents(spark)
+    shards = write_shards(docs, str(tmp_path / "shards"), 200)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(repr, written.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
+    assert Counter(r.shard for r in written.collect()) == Counter(r.shard for r in shards.collect())
+
+
 def filled(sizes: dict, weights: dict, most: int) -> dict:
     """Targets by handing out what is left by weight again and again."""
     target, left = dict.fromkeys(sizes, 0.0), float(sum(sizes.values()))
