@@ -12,6 +12,7 @@ from sessionflow.llm.bm25 import search
 from sessionflow.llm.bpe import encode_texts, read_ranks
 from sessionflow.llm.exactdedup import exact_duplicates
 from sessionflow.llm.langid import identify_language
+from sessionflow.llm.manifest import build_manifest, fold_path, path_digest, row_digest
 from sessionflow.llm.mixing import mix_sources
 from sessionflow.llm.quality import score_quality
 from sessionflow.llm.secretscan import BASE_RULES, find_secrets
@@ -101,3 +102,17 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten best documents for the text of every hundredth document."""
     docs = read_documents(spark, base_dir)
     return search(docs, docs.where(F.col("doc_id") % 100 == 0))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prove every document against the root of a Merkle manifest, one tree per language.
+
+    Every seventh document, by the checksum of its id, is checked with its noted length raised by one, as if someone had changed
+    it: its path must not lead to the root.
+    """
+    digest = lambda n_chars: row_digest("doc_id", "source", "lang", n_chars, "text")
+    changed = F.when(fold(7) == 0, digest(F.col("n_chars") + 1)).alias("changed")
+    leaves = read_documents(spark, base_dir).select("doc_id", "lang", digest("n_chars").alias("leaf"), changed)
+    folded = fold_path(F.coalesce("row.changed", "leaf"), F.col("path")).alias("folded_root")
+    found = build_manifest(leaves).select("row.doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), folded)
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
