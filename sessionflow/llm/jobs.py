@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sessionflow.llm.backoff import score_texts
 from sessionflow.llm.bm25 import search
 from sessionflow.llm.bpe import encode_texts, read_ranks
+from sessionflow.llm.decontamination import find_test_passages
 from sessionflow.llm.exactdedup import exact_duplicates
 from sessionflow.llm.langid import identify_language
 from sessionflow.llm.manifest import build_manifest, fold_path, path_digest, row_digest
@@ -116,3 +117,12 @@ def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     folded = fold_path(F.coalesce("row.changed", "leaf"), F.col("path")).alias("folded_root")
     found = build_manifest(leaves).select("row.doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), folded)
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_test_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of ten words that a benchmark item has too, and which items these are."""
+    found = find_test_passages(read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
