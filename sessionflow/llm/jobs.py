@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionflow.llm.alignment import link_statistics
 from sessionflow.llm.backoff import score_texts
 from sessionflow.llm.bm25 import search
 from sessionflow.llm.bpe import encode_texts, read_ranks
@@ -24,6 +25,8 @@ from sessionflow.session import output_dir, scratch_path
 
 SHARD_BYTES = 64 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
+#: two tokenizers whose tokens are aligned
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: texts with a lower probability of being good are rejected
 LEAST_QUALITY = 0.5
 
@@ -119,6 +122,12 @@ def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how common these links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return link_statistics(read_documents(spark, base_dir), *[os.path.join(folder, name) for name in ALIGNED])
+
+
 def document_test_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document stand in passages of ten words that a benchmark item has too, and which items these are."""
     found = find_test_passages(read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
