@@ -12,7 +12,7 @@ from sessionflow.operators import ranking as R
 from sessionflow.operators.ordering import global_row_number
 from sessionflow.session import output_dir
 from sessionflow.sources.sinks import write_table
-from sessionflow.sources.tables import SCHEMAS, read_csv_header, read_csv_positional, read_json_lines, read_table
+from sessionflow.sources.tables import SCHEMAS, read_csv_header, read_csv_positional, read_json_lines, read_json_with_defaults, read_table
 
 
 def viewed_items(lines: DataFrame) -> DataFrame:
@@ -46,6 +46,18 @@ def unify_exports(spark: SparkSession, view_log: str, article_clicks: str, shop_
     return spark.read.parquet(write_table(table, f"{out}/unified_interactions"))
 
 
+def load_histories(spark: SparkSession, paths: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """History files with and without the purchase column as one table.
+
+    ``kind`` is 'known' for lines whose file has the column, also where it is null, and 'open' for those still to be answered, which get 0.
+    """
+    rows = read_json_with_defaults(spark, paths, SCHEMAS["session_logs"], {"item_bought": 0})
+    kind = F.when(F.array_contains("keys", "item_bought"), "known").otherwise("open").alias("kind")
+    table = rows.select("line_no", kind, "item_bought", "user_history")
+    out = out_dir or output_dir(spark)
+    return spark.read.parquet(write_table(table, f"{out}/histories")) if out else table
+
+
 def numbered_lines(spark: SparkSession, path: str, size: int) -> DataFrame:
     """``(file_line, items)`` of header-less files of ``size`` ids a line, numbered through in order of file names."""
     schema = T.StructType([T.StructField(f"id_{i}", T.LongType()) for i in range(1, size + 1)])

@@ -141,6 +141,13 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
+def read_json_with_defaults(spark: SparkSession, path: str | list[str], schema: T.StructType, defaults: dict[str, object]) -> DataFrame:
+    """JSON-lines files of which some lack columns: these get their default, while a null that a file holds stays null."""
+    lines = spark.read.text(path).select(F.from_json("value", schema).alias("row"), F.json_object_keys("value").alias("keys"))
+    given = lambda name: F.array_contains("keys", name) if name in defaults else F.lit(True)
+    return lines.select(*[F.when(given(f.name), F.col("row")[f.name]).otherwise(F.lit(defaults.get(f.name)).cast(f.dataType)).alias(f.name) for f in schema.fields], "keys")
+
+
 def read_vectors_text(spark: SparkSession, path: str, key: str = "item") -> DataFrame:
     """Tab-separated embedding text (key, then numbers) as ``(key bigint, vector array<float>)``."""
     parts = F.split(F.col("value"), "\t")

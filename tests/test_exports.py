@@ -37,3 +37,17 @@ def test_submission_lines_are_matched_by_position(spark, odd, tmp_path):
         for r in rows:
             place = r["items"].index(bought[r["session_line"]]) + 1 if bought[r["session_line"]] in r["items"] else None
             assert r["hit_pos"] == place and (place is None or len(set(r["items"])) < 10 or abs(r["mrr_at_10"] - 1 / place) < 1e-12)
+
+
+def test_histories_with_and_without_purchases(spark, tmp_path):
+    # lines made up for the test: a null purchase, an empty history and text that needs escaping
+    event = '{"event_info": "a \\"b\\"\\t<!-- é", "event_timestamp": "2026-01-05T10:00:00.000-0400", "event_type": "search"}'
+    (tmp_path / "known.json").write_text(f'{{"line_no": 1, "user_history": [{event}], "item_bought": 5}}\n{{"item_bought": null, "line_no": 2, "user_history": []}}\n')
+    (tmp_path / "open.json").write_text(f'{{"line_no": 3, "user_history": [{event}, {{"event_type": null}}]}}\n')
+    files = [str(tmp_path / name) for name in ("known.json", "open.json")]
+    got = {r["line_no"]: r for r in X.load_histories(spark, files).collect()}
+    assert {k: (r["kind"], r["item_bought"], len(r["user_history"])) for k, r in got.items()} == {1: ("known", 5, 1), 2: ("known", None, 0), 3: ("open", 0, 2)}
+    assert got[1]["user_history"][0]["event_info"] == 'a "b"\t<!-- é' and got[3]["user_history"][1]["event_type"] is None
+    assert sorted(map(str, X.load_histories(spark, files[::-1]).collect())) == sorted(map(str, got.values()))
+    alone = X.load_histories(spark, files[1], str(tmp_path / "out"))
+    assert alone.columns == ["line_no", "kind", "item_bought", "user_history"] and [r["item_bought"] for r in alone.collect()] == [0]

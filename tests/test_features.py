@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from sessionflow.operators.scaling import fit_scaler, load_scaler, scale
 from sessionflow.plans import features, marketplace
 
 
@@ -60,3 +61,26 @@ def test_histories_and_context_in_plain_python(spark, odd):
                 views.append({"item": r["item"], "step": steps[key]["step"], "price": z or 0.0, "meta": items.get(r["item"])})
                 scaled += [] if z is None else [z]
     assert seen == len(histories) == len(context)
+
+
+def test_stored_scaler_gives_later_rows_the_same_vector(spark, odd, tmp_path):
+    vectors = by_key(features.dense_feature_vectors(spark, odd, str(tmp_path)))
+    rows = by_key(features.purchase_context_features(spark, odd))
+    train = [r for (session, _), r in rows.items() if session % 5]
+    bounds = {c: (min(r[c] for r in train), max(r[c] for r in train)) for c in features.DENSE_FEATURES}
+    assert vectors.keys() == rows.keys()
+    for key, r in rows.items():
+        want = [0.0 if high == low else (r[c] - low) / (high - low) for c, (low, high) in bounds.items()]
+        assert vectors[key]["part"] == ("train" if key[0] % 5 else "new")
+        assert vectors[key]["dense_features"] == pytest.approx(want, abs=0.00051)
+    # one new row alone, from the stored files and its own numbers
+    key = next(k for k in rows if k[0] % 5 == 0)
+    model = load_scaler(spark, str(tmp_path / "feature_scaler"))
+    alone = scale(model, spark.createDataFrame([rows[key]]), "again").first()["again"]
+    assert alone == vectors[key]["dense_features"]
+
+
+def test_scaler_of_a_constant_feature(spark):
+    rows = spark.createDataFrame([(1.0, 7), (3.0, 7)], "a double, b int")
+    model = fit_scaler(rows, ("a", "b"))
+    assert [r["x"] for r in scale(model, spark.createDataFrame([(5.0, 9)], "a double, b int"), "x").collect()] == [[2.0, 0.0]]
