@@ -21,54 +21,17 @@ from sessionflow.operators import pairs as P
 from sessionflow.session import scratch_path
 from sessionflow.sources.tables import SCHEMAS
 
-# Batches after which their folders are merged into one.
-MERGE_EVERY = 50
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a batch adds in its own folder, in place of what a stopped run of the same batch has left there."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-class BatchTable:
-    """A keyed table kept as one folder per micro-batch, ``batch=<id>``.
 
-    Every ``merge_every`` batches, all earlier ones are merged into ``merged=<id>``, which replaces them for readers.
-    Replaced folders are deleted if this object wrote them; those of earlier runs are left in place.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], merge_every: int = MERGE_EVERY):
-        self.spark, self.path, self.schema, self.merge, self.merge_every = spark, path.rstrip("/"), schema, merge, merge_every
-        self.written: list[tuple[int, str]] = []
-
-    def _hadoop(self, path: str):
-        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
-
-    def _complete(self, kind: str) -> dict[int, str]:
-        """Folders of a kind whose write was committed, by batch id."""
-        files, pattern = self._hadoop(f"{self.path}/{kind}=*/_SUCCESS")
-        folders = [found.getPath().getParent() for found in files.globStatus(pattern) or []]
-        return {int(folder.getName().split("=")[1]): folder.toString() for folder in folders}
-
-    def rows(self, before: int | None = None) -> DataFrame:
-        """The table merged by key; with ``before``, as it was before that batch."""
-        wanted = lambda folders: {i: path for i, path in folders.items() if before is None or i < before}
-        merged = wanted(self._complete("merged"))
-        newest = max(merged, default=-1)
-        paths = [merged[newest]] if merged else []
-        paths += [path for i, path in wanted(self._complete("batch")).items() if i > newest]
-        return self.merge(self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema))
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store what a batch adds.  Batches before it are final, so this is also when they may be merged."""
-        if batch_id and batch_id % self.merge_every == 0:
-            self._store(self.rows(before=batch_id), "merged", batch_id - 1)
-            for old in [entry for entry in self.written[:-1] if entry[0] < batch_id]:
-                files, folder = self._hadoop(old[1])
-                files.delete(folder, True)
-                self.written.remove(old)
-        self._store(rows, "batch", batch_id)
-
-    def _store(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        path = f"{self.path}/{kind}={batch_id}"
-        rows.write.mode("overwrite").parquet(path)
-        self.written.append((batch_id, path))
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches, with the number of each one's ``batch``."""
+    # an empty batch before the first one, so that there is always something to read
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=-1")
+    return spark.read.schema(f"{schema}, batch long").parquet(path)
 
 
 def view_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -97,11 +60,10 @@ def interactions_batch(views: DataFrame) -> DataFrame:
     return merge_interactions(views.select(F.col("session_id").alias("SessionID"), F.col("item_id").alias("ItemID"), time, F.lit(1).cast("long").alias("rows_seen")))
 
 
-def run_view_interactions(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+def run_view_interactions(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Deduplicated interaction table (earliest time, rows seen) maintained from the view stream."""
-    table = BatchTable(spark, target, INTERACTIONS_SCHEMA, merge_interactions, merge_every)
-    _run(view_stream(spark, source, max_files), lambda batch, batch_id: table.write(interactions_batch(batch), batch_id), checkpoint)
-    return table.rows()
+    _run(view_stream(spark, source, max_files), lambda batch, batch_id: write_batch(interactions_batch(batch), target, batch_id), checkpoint)
+    return merge_interactions(read_batches(spark, target, INTERACTIONS_SCHEMA))
 
 
 DAILY_SCHEMA = "eventdate date, item_id bigint, session_id bigint, views bigint"
@@ -111,15 +73,15 @@ def merge_daily(rows: DataFrame) -> DataFrame:
     return rows.groupBy("eventdate", "item_id", "session_id").agg(F.sum("views").alias("views"))
 
 
-def run_daily_item_popularity(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+def run_daily_item_popularity(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Per (eventdate, item): distinct sessions and views, from the stream; late rows count on their own day.
 
     The table keeps one row per (day, item, session) with its view count, so distinct sessions stay exact under any
     batch split; the report is an aggregate over it.
     """
-    table = BatchTable(spark, target, DAILY_SCHEMA, merge_daily, merge_every)
-    _run(view_stream(spark, source, max_files), lambda batch, batch_id: table.write(merge_daily(batch.withColumn("views", F.lit(1).cast("long"))), batch_id), checkpoint)
-    return table.rows().groupBy("eventdate", "item_id").agg(F.count(F.lit(1)).alias("sessions"), F.sum("views").alias("views"))
+    one = F.lit(1).cast("long")
+    _run(view_stream(spark, source, max_files), lambda batch, batch_id: write_batch(merge_daily(batch.withColumn("views", one)), target, batch_id), checkpoint)
+    return merge_daily(read_batches(spark, target, DAILY_SCHEMA)).groupBy("eventdate", "item_id").agg(F.count(F.lit(1)).alias("sessions"), F.sum("views").alias("views"))
 
 
 INCIDENCE_SCHEMA = "SessionID bigint, ItemID bigint"
@@ -149,39 +111,39 @@ def merge_pairs(rows: DataFrame) -> DataFrame:
     return rows.groupBy("item_a", "item_b").agg(F.sum("total_ocr_dupla").alias("total_ocr_dupla"))
 
 
-def run_item_pair_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+def run_item_pair_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Co-session pair counts of items maintained from the view stream; the result equals the batch
     transition statistics over everything that arrived, whatever the batch split or order."""
-    # items of a session are written once, by the batch that brings them first
-    incidence = BatchTable(spark, f"{target}/incidence", INCIDENCE_SCHEMA, lambda rows: rows, merge_every)
-    pairs = BatchTable(spark, f"{target}/pairs", PAIRS_SCHEMA, merge_pairs, merge_every)
+    incidence, pairs = f"{target}/incidence", f"{target}/pairs"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("session_id").alias("SessionID"), F.col("item_id").alias("ItemID"))
-        new, delta = pair_delta(incidence.rows(before=batch_id), rows)
-        pairs.write(merge_pairs(delta), batch_id)
-        incidence.write(new, batch_id)
+        # items of a session are written once, by the batch that brings them first
+        known = read_batches(spark, incidence, INCIDENCE_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
+        new, delta = pair_delta(known, rows)
+        write_batch(merge_pairs(delta), pairs, batch_id)
+        write_batch(new, incidence, batch_id)
 
     _run(view_stream(spark, source, max_files), handle, checkpoint)
-    return P.transition_probabilities(pairs.rows())
+    return P.transition_probabilities(merge_pairs(read_batches(spark, pairs, PAIRS_SCHEMA)))
 
 
-def run_pair_graph_window(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, days: int = 16,
-                          merge_every: int = MERGE_EVERY) -> DataFrame:
+def run_pair_graph_window(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, days: int = 16) -> DataFrame:
     """Filtered item-pair graph of the last ``days`` days, written anew to ``target/graph`` with every batch.
 
     A late view can change places in its session, leave the window or move its end back, and each shifts counts of many
     pairs.  So the interactions are kept batch by batch and the graph is computed from those inside the window.
     """
-    table = BatchTable(spark, f"{target}/interactions", INTERACTIONS_SCHEMA, merge_interactions, merge_every)
-    graph = f"{target}/graph"
+    interactions, graph = f"{target}/interactions", f"{target}/graph"
+    so_far = lambda: window_graph(merge_interactions(read_batches(spark, interactions, INTERACTIONS_SCHEMA)), days)
+    so_far().limit(0).write.mode("ignore").parquet(graph)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(interactions_batch(batch), batch_id)
-        window_graph(table.rows(), days).write.mode("overwrite").parquet(graph)
+        write_batch(interactions_batch(batch), interactions, batch_id)
+        so_far().write.mode("overwrite").parquet(graph)
 
     _run(view_stream(spark, source, max_files), handle, checkpoint)
-    return spark.read.parquet(graph) if table.written else window_graph(table.rows(), days)
+    return spark.read.parquet(graph)
 
 
 def window_graph(interactions: DataFrame, days: int) -> DataFrame:

@@ -1,3 +1,5 @@
+"""Streams over many small batches, stopped once on the way, against the batch jobs over the whole table."""
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -6,40 +8,48 @@ from sessionflow.sources.tables import read_table
 from sessionflow.streaming import views as S
 from tests.helpers import assert_same, rows_of_spark
 
+FILES = 9
+
 
 @pytest.fixture(scope="module")
 def arriving(spark, odd, tmp_path_factory):
-    """The view log in five files, rows of a session and of a day spread over all of them."""
+    """The view log in small files, rows of a session and of a day spread over all of them."""
     path = str(tmp_path_factory.mktemp("arriving") / "views")
-    read_table(spark, odd, "view_log").repartition(5).write.parquet(path)
+    read_table(spark, odd, "view_log").repartition(FILES).write.parquet(path)
     return path
 
 
-@pytest.mark.parametrize("run, sql", [(S.run_view_interactions, S.INTERACTIONS_SQL), (S.run_daily_item_popularity, S.DAILY_SQL)])
-def test_batches_add_up(spark, odd, arriving, tmp_path, run, sql):
-    assert_same(run(spark, arriving, str(tmp_path / "table"), str(tmp_path / "log"), max_files=1, merge_every=2), odd, sql)
-    batches = sorted(p.name for p in (tmp_path / "table").iterdir())
-    assert batches == ["batch=4", "merged=3"]
-
+def run_with_a_stop(monkeypatch, run, lost: str):
+    """Run a stream that fails in its sixth batch before it writes to a folder named ``lost``, and run it again."""
+    write = S.write_batch
 
-@pytest.mark.parametrize("lost", ["pairs", "incidence"])
-def test_pair_counts_survive_a_stop_inside_a_batch(spark, odd, arriving, tmp_path, monkeypatch, lost):
-    write = S.BatchTable.write
-
-    def stop_before_write(table, rows, batch_id):
-        if batch_id == 2 and table.path.endswith(lost):
+    def stop_before_write(rows, path, batch_id):
+        if batch_id == 5 and path.endswith(lost):
             raise RuntimeError("stopped for the test")
-        write(table, rows, batch_id)
+        write(rows, path, batch_id)
 
-    places = arriving, str(tmp_path / "table"), str(tmp_path / "log"), 1
-    monkeypatch.setattr(S.BatchTable, "write", stop_before_write)
+    monkeypatch.setattr(S, "write_batch", stop_before_write)
     with pytest.raises(StreamingQueryException):
-        S.run_item_pair_counts(spark, *places)
+        run()
     monkeypatch.undo()
-    assert_same(S.run_item_pair_counts(spark, *places), odd, V.TRANSITION_PROBABILITIES_SQL)
-
-
-def test_pair_graph_follows_the_window(spark, odd, arriving, tmp_path):
-    got = S.run_pair_graph_window(spark, arriving, str(tmp_path / "table"), str(tmp_path / "log"), max_files=2)
-    want = V.build_item_pair_graph(spark, odd)
+    return run()
+
+
+@pytest.mark.parametrize(
+    "stream, lost, sql",
+    [
+        (S.run_view_interactions, "table", S.INTERACTIONS_SQL), (S.run_daily_item_popularity, "table", S.DAILY_SQL),
+        (S.run_item_pair_counts, "pairs", V.TRANSITION_PROBABILITIES_SQL), (S.run_item_pair_counts, "incidence", V.TRANSITION_PROBABILITIES_SQL),
+    ],
+)
+def test_batches_add_up(spark, odd, arriving, tmp_path, monkeypatch, stream, lost, sql):
+    run = lambda: stream(spark, arriving, str(tmp_path / "table"), str(tmp_path / "log"), max_files=1)
+    assert_same(run_with_a_stop(monkeypatch, run, lost), odd, sql)
+    assert len(list(tmp_path.glob("table/**/batch=*"))) % (FILES + 1) == 0
+    assert_same(run(), odd, sql)  # nothing new has arrived
+
+
+def test_pair_graph_follows_the_window(spark, odd, arriving, tmp_path, monkeypatch):
+    run = lambda: S.run_pair_graph_window(spark, arriving, str(tmp_path / "table"), str(tmp_path / "log"), max_files=1)
+    got, want = run_with_a_stop(monkeypatch, run, "interactions"), V.build_item_pair_graph(spark, odd)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
