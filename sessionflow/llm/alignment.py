@@ -21,6 +21,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,26 +36,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: bytes of text that are aligned together
 CHUNK_BYTES = 2 << 20
-#: bytes of text that are tokenized at once
-PART_BYTES = 1 << 18
+#: tokens of words that a worker remembers
+KNOWN_TOKENS = 1 << 21
 #: tokens after which a text is read in one more place
 LANE = 512
-#: a space between two letters or digits: neither side has tokens that reach across its left end
-BREAK = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
-
-
-class Vocabulary:
-    """The bytes of every token id."""
-
-    def __init__(self, tokens: list[bytes]):
-        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
-
-    def decoded(self, ids: np.ndarray) -> bytes:
-        sizes = self.sizes[ids]
-        ends = np.cumsum(sizes)
-        return self.data[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+#: a single space: byte-level tokens never reach across its left end, and those of side B are checked not to
+BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
 def byte_letters() -> dict[str, int]:
@@ -64,30 +51,78 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
-def load_tokenizers(a: bytes, b: bytes):
-    """(tokenizer A, tokenizer B, and the bytes of their ids) from the contents of their files."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-    import sentencepiece
-    from tokenizers import Tokenizer
-
-    first, second = Tokenizer.from_str(a.decode()), sentencepiece.SentencePieceProcessor(model_proto=b)
-    first.encode_special_tokens = True
-    letters = byte_letters()
-    entries = [first.id_to_token(k) or "" for k in range(first.get_vocab_size())]
-    bytes_a = [bytes(letters[c] for c in e) if all(c in letters for c in e) else e.encode() for e in entries]
-    pieces = [second.id_to_piece(k) for k in range(second.get_piece_size())]
-    bytes_b = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
-    return first, second, Vocabulary(bytes_a), Vocabulary(bytes_b)
+class Words:
+    """The tokens of both sides for text between single spaces, which both read as " " + text wherever it stands.
 
+    Words come again and again, so each is tokenized once for as long as the worker remembers it.
+    """
 
-def text_parts(text: str) -> Iterator[str]:
-    """Cut a long text at spaces between words, which the next part leaves out, as both tokenizers get one before each part."""
-    at = 0
-    while len(text) - at > PART_BYTES and (found := BREAK.search(text, at + PART_BYTES)):
-        yield text[at : found.start()]
-        at = found.end()
-    yield text[at:]
+    def __init__(self, a: bytes, b: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
+        import sentencepiece
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.pieces = Tokenizer.from_str(a.decode()), sentencepiece.SentencePieceProcessor(model_proto=b)
+        self.tokenizer.encode_special_tokens = True
+        letters = byte_letters()
+        entries = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
+        pieces = [self.pieces.id_to_piece(k) for k in range(self.pieces.get_piece_size())]
+        if any("▁" in piece.lstrip("▁") for piece in pieces):
+            raise ValueError("the second tokenizer has tokens of several words")
+        bytes_a = [bytes(letters[c] for c in e) if all(c in letters for c in e) else e.encode() for e in entries]
+        bytes_b = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
+        self.bytes = (bytes_a, bytes_b)
+        self.sizes = [np.fromiter(map(len, side), np.int64, len(side)) for side in self.bytes]
+        width = len(str(max(map(len, self.bytes)))) + 1
+        #: ids as text with the mark that follows: within a group, and at the end of its side
+        self.labels = [np.array([[b"%d," % k, b"%d%s" % (k, last)] for k in range(len(side))], f"S{width}") for side, last in zip(self.bytes, (b"|", b";"))]
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids = [np.zeros(0, np.int32), np.zeros(0, np.int32)]
+        self.ends = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
+        self.whole = np.zeros(0, bool)
+
+    def learn(self, words: list[str]) -> None:
+        sides = [[x.ids for x in self.tokenizer.encode_batch([" " + w for w in words], add_special_tokens=False)], self.pieces.encode(words, num_threads=1)]
+        whole = np.ones(len(words), bool)
+        for k, found in enumerate(sides):
+            entry = self.bytes[k].__getitem__
+            whole &= np.fromiter((b"".join(map(entry, ids)) == b" " + w.encode("utf-8", "surrogatepass") for ids, w in zip(found, words)), bool, len(words))
+            flat = np.fromiter(chain.from_iterable(found), np.int32)
+            self.ids[k] = np.concatenate([self.ids[k], flat])
+            self.ends[k] = np.concatenate([self.ends[k], self.ends[k][-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        self.whole = np.concatenate([self.whole, whole])
+
+    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """(ids, starts) for both sides: all texts' ids in a row, and where each text begins, and the end."""
+        if len(self.ids[0]) > KNOWN_TOKENS:
+            self.forget()
+        numbers, known = self.numbers, len(self.numbers)
+        words = [[numbers.setdefault(w, len(numbers)) for w in BREAK.split(text)] if text else [] for text in texts]
+        new = list(islice(numbers, known, None))
+        for at in range(0, len(new), 1 << 14):
+            self.learn(new[at : at + (1 << 14)])
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        flat = np.fromiter(chain.from_iterable(words), np.int64, counts.sum())
+        text = np.repeat(np.arange(len(texts)), counts)
+        changed = np.zeros(len(texts), bool)
+        changed[text[~self.whole[flat]]] = True
+        kept = ~changed[text]
+        flat, text = flat[kept], text[kept]
+        ids, starts = [], []
+        for side, ends in zip(self.ids, self.ends):
+            sizes = ends[flat + 1] - ends[flat]
+            to = np.cumsum(sizes)
+            ids.append(side[np.repeat(ends[flat + 1] - to, sizes) + np.arange(sizes.sum())].astype(np.int64))
+            starts.append(np.concatenate([[0], np.cumsum(np.bincount(text, sizes, len(texts)).astype(np.int64))]))
+        return ids, starts
+
+
+@lru_cache(maxsize=1)
+def load_words(a: bytes, b: bytes) -> Words:
+    return Words(a, b)
 
 
 def merge_in_lockstep(ends_a: np.ndarray, ends_b: np.ndarray, starts_a: np.ndarray, starts_b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -144,45 +179,32 @@ class Aligned:
     group_starts: np.ndarray
 
 
-def align_chunk(texts: list[str], tokenizers: tuple) -> Aligned:
-    first, second, bytes_a, bytes_b = tokenizers
-    ids_a, ids_b = [], []
-    for text in texts:
-        parts = list(text_parts(text)) if text else []
-        a = [np.array(first.encode(" " + part, add_special_tokens=False).ids, np.int64) for part in parts]
-        b = [np.array(second.encode(part), np.int64) for part in parts]
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
-        data = b" " + text.encode("utf-8", "surrogatepass") if text else b""
-        if bytes_a.decoded(a) != data or bytes_b.decoded(b) != data:
-            a = b = a[:0]
-        ids_a.append(a)
-        ids_b.append(b)
-    starts = lambda ids: np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
-    a_starts, b_starts = starts(ids_a), starts(ids_b)
-    a, b = (np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (ids_a, ids_b))
+def align_chunk(texts: list[str], words: Words) -> Aligned:
+    (a, b), (a_starts, b_starts) = words.tokens(texts)
     filled = np.diff(a_starts) > 0
-    link_a, link_b, cut_a, cut_b = merge_in_lockstep(np.cumsum(bytes_a.sizes[a]), np.cumsum(bytes_b.sizes[b]), a_starts[:-1][filled], b_starts[:-1][filled])
-    cut_a, cut_b = np.sort(cut_a) + 1, np.sort(cut_b) + 1
+    link_a, link_b, cut_a, cut_b = merge_in_lockstep(np.cumsum(words.sizes[0][a]), np.cumsum(words.sizes[1][b]), a_starts[:-1][filled], b_starts[:-1][filled])
+    ends_group = np.zeros((2, max(len(a), len(b)) + 1), bool)
+    ends_group[0, cut_a + 1] = ends_group[1, cut_b + 1] = True
+    cut_a, cut_b = map(np.flatnonzero, ends_group)
     # every link moves one side on, and every cut both: that gives each link's place in the text
-    group_starts = np.searchsorted(cut_a, a_starts, "right")
-    place = link_a + link_b - np.searchsorted(cut_a, link_a, "right")
+    groups_before = np.cumsum(ends_group[0])
+    group_starts = groups_before[a_starts]
+    place = link_a + link_b - groups_before[link_a]
     ordered = np.empty((2, len(place)), np.int64)
     ordered[:, place] = link_a, link_b
     return Aligned(a, b, a_starts, b_starts, *ordered, a_starts + b_starts - group_starts, cut_a, cut_b, group_starts)
 
 
-def written_groups(aligned: Aligned) -> Iterator[bytes]:
+def written_groups(aligned: Aligned, words: Words) -> Iterator[bytes]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
-    width = len(str(max(aligned.a.max(initial=0), aligned.b.max(initial=0)))) + 1
-    out = np.zeros(len(aligned.a) + len(aligned.b), f"S{width}")
-    starts_a, starts_b = (np.concatenate([[0], cut[:-1]]) for cut in (aligned.cut_a, aligned.cut_b))
-    for ids, cuts, last, before in ((aligned.a, aligned.cut_a, b"|", starts_b), (aligned.b, aligned.cut_b, b";", aligned.cut_a)):
-        known, at = np.unique(ids, return_inverse=True)
-        ends = np.zeros(len(ids), np.int64)
-        ends[cuts - 1] = 1
-        labels = np.array([b"%d%s" % (k, mark) for mark in (b",", last) for k in known], f"S{width}")
-        group = np.cumsum(ends) - ends
-        out[np.arange(len(ids)) + (before[group] if len(ids) else 0)] = labels[at + ends * len(known)] if len(ids) else labels
+    out = np.zeros(len(aligned.a) + len(aligned.b), words.labels[0].dtype)
+    # a token stands behind those of its own side before it and the other side's of all groups before
+    before = np.concatenate([[0], aligned.cut_b]), aligned.cut_a
+    for ids, cuts, labels, others in zip((aligned.a, aligned.b), (aligned.cut_a, aligned.cut_b), words.labels, before):
+        last = np.zeros(len(ids), np.int64)
+        last[cuts - 1] = 1
+        if len(ids):
+            out[np.arange(len(ids)) + others[np.cumsum(last) - last]] = labels[ids, last]
     bounds = aligned.a_starts + aligned.b_starts
     for start, end in zip(bounds, bounds[1:]):
         yield out[start:end].tobytes().translate(None, b"\0")[:-1]
@@ -226,7 +248,7 @@ def align_texts(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_column:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in chunks(batches):
-            found = align_chunk(texts, load_tokenizers(*files.value))
+            found = align_chunk(texts, load_words(*files.value))
             groups = found.group_starts
             per_text = lambda values, starts: pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
             ends = lambda cuts, starts: per_text(cuts - np.repeat(starts[:-1], np.diff(groups)), groups)
@@ -263,8 +285,9 @@ def link_statistics(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_colu
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for number, (ids, texts) in enumerate(chunks(batches)):
-            found = align_chunk(texts, load_tokenizers(*files.value))
-            span = len(load_tokenizers(*files.value)[3].sizes)
+            words = load_words(*files.value)
+            found = align_chunk(texts, words)
+            span = len(words.bytes[1])
             different, at, links = np.unique(found.a[found.link_a] * span + found.b[found.link_b], return_inverse=True, return_counts=True)
             order = np.argsort(-links, kind="stable")  # frequent pairs get small numbers, which take less room
             rank = np.empty(len(order), np.int64)
@@ -278,7 +301,7 @@ def link_statistics(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_colu
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([task + number] * len(ids), pa.int64()), ids, *[pa.array(np.diff(s), pa.int64()) for s in starts],
-                    pa.array([hashlib.sha256(groups).hexdigest() if groups else "" for groups in written_groups(found)], pa.string()),
+                    pa.array([hashlib.sha256(groups).hexdigest() if groups else "" for groups in written_groups(found, words)], pa.string()),
                     pa.array([packed(at[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()), lists,
                 ],
                 schema.names,

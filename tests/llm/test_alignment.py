@@ -77,9 +77,9 @@ def written(groups) -> str:
     return ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
 
 
-@pytest.mark.parametrize("chunk,part,lane", [(2 << 20, 1 << 18, 512), (300, 50, 8)])
-def test_statistics_equal_a_plain_merge(spark, tmp_path, monkeypatch, chunk, part, lane):
-    for name, value in (("CHUNK_BYTES", chunk), ("PART_BYTES", part), ("LANE", lane)):
+@pytest.mark.parametrize("chunk,known,lane", [(2 << 20, 1 << 21, 512), (300, 50, 8)])
+def test_statistics_equal_a_plain_merge(spark, tmp_path, monkeypatch, chunk, known, lane):
+    for name, value in (("CHUNK_BYTES", chunk), ("KNOWN_TOKENS", known), ("LANE", lane)):
         monkeypatch.setattr(alignment, name, value)
     rows = [r for r in ROWS if len(r[1] or "") < 10_000] + MORE
     documents(spark, rows).repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
