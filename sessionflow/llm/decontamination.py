@@ -32,7 +32,6 @@ BLOCK_WORDS = 1 << 17
 PART_BYTES = 1 << 22
 #: digits, letters and all characters beyond ASCII make words
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: for each byte, its lower case if it belongs to a word, else a space
 LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
@@ -97,6 +96,12 @@ def word_parts(text: str, overlap: int) -> Iterator[tuple[int, list[bytes]]]:
         first, at = first + len(words) - len(tail), end if end >= 0 else len(data)
 
 
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [sum(len(words) for _, words in word_parts(text.as_py() or "", 0)) for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["hash"], pa.array(counts, pa.int64())], ["id", "hash", "n_words"])
+
+
 def search_text(text: str | None, tables: list[WindowTable], window: int) -> tuple[list[dict], set]:
     """(covered spans of words, items) of the windows in a text."""
     hits, found, spans = set(), set(), []
@@ -162,8 +167,7 @@ def find_test_passages(
         "spans", F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("words")),
         lambda past, s: F.struct(F.greatest(past["end"], s["end"]).alias("end"), (past["words"] + F.greatest(s["end"] - F.greatest(s["start"], past["end"]), F.lit(0))).alias("words")),
     )["words"]
-    n_words = F.length(F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), WORD, "0"), NO_WORD, "")).cast("long")
-    counted = rows.select("id", "hash", n_words.alias("n_words")).alias("rows")
+    counted = rows.select("id", "hash", "text").mapInArrow(count_words, StructType([rows.schema["id"], rows.schema["hash"], StructField("n_words", LongType())])).alias("rows")
     met = found.select("id", "hash", "spans", "items", covered.alias("n_hit")).alias("found")
     return counted.join(met, F.col("rows.id").eqNullSafe(F.col("found.id")) & (F.col("rows.hash") == F.col("found.hash")), "left").select(
         F.col("rows.id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
