@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -36,15 +37,22 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
 
+@dataclass
 class WindowTable:
     """Search tables for windows of one length, each with the items that hold it."""
 
-    def __init__(self, length: int):
-        self.length, self.block = length, min(3, length)
-        self.far = length - self.block + 1
-        self.shifts: dict[bytes, int] = {}
-        #: last block -> first block -> (window, items)
-        self.buckets: dict[bytes, dict[bytes, list[tuple[list[bytes], set]]]] = {}
+    length: int
+    shifts: dict[bytes, int] = field(default_factory=dict)
+    #: last block -> first block -> (window, items)
+    buckets: dict[bytes, dict[bytes, list[tuple[list[bytes], set]]]] = field(default_factory=dict)
+
+    @property
+    def block(self) -> int:
+        return min(3, self.length)
+
+    @property
+    def far(self) -> int:
+        return self.length - self.block + 1
 
     def add(self, window: list[bytes], item: object) -> None:
         blocks = [b" ".join(window[k : k + self.block]) for k in range(self.far)]
@@ -145,13 +153,14 @@ def find_test_passages(
     schema = StructType([rows.schema["id"], rows.schema["hash"], StructField("spans", ArrayType(span)), StructField("items", ArrayType(tests.schema[item_column].dataType))])
     hits = docs.sparkSession.createDataFrame([], schema)
     for block in test_blocks(tests, item_column, item_text_column, window):
-        tables = docs.sparkSession.sparkContext.broadcast(window_tables(block, window))
+        tables = docs.sparkSession.sparkContext.broadcast([vars(table) for table in window_tables(block, window)])  # plain values, which need no package on the workers
 
-        def searched(batches: Iterator[pa.RecordBatch], tables=tables) -> Iterator[pa.RecordBatch]:
+        def searched(batches: Iterator[pa.RecordBatch], shared=tables) -> Iterator[pa.RecordBatch]:
+            tables = [WindowTable(**table) for table in shared.value]
             for batch in batches:
                 at, spans, items = [], [], []
                 for row, text in enumerate(batch["text"]):
-                    covered, found = search_text(text.as_py(), tables.value, window)
+                    covered, found = search_text(text.as_py(), tables, window)
                     if covered:
                         at.append(row)
                         spans.append(covered)
