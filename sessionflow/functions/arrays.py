@@ -23,10 +23,14 @@ def string_mode(arr, skip=None) -> Column:
     """Mode of a string array: struct(value string, count int), value '' and count 0 when empty."""
     a = _col(arr)
     kept = F.filter(a, lambda x: x.isNotNull() if skip is None else (x.isNotNull() & (x != F.lit(skip))))
-    distinct_sorted = F.array_sort(F.array_distinct(kept))
-    counted = F.transform(distinct_sorted, lambda v: F.struct(v.alias("v"), F.size(F.filter(kept, lambda x: x == v)).cast("int").alias("c")))
-    start = F.struct(F.lit("").alias("v"), F.lit(0).alias("c"))
-    return F.aggregate(counted, start, lambda acc, x: F.when(x["c"] > acc["c"], x).otherwise(acc))
+    # equal values stand together once sorted, so one pass over their runs finds the longest, and the smallest value of these
+    start = F.struct(F.lit("").alias("v"), F.lit(0).alias("c"), F.lit("").alias("last"), F.lit(0).alias("run"))
+
+    def longer(best: Column, x: Column) -> Column:
+        run = F.when(x == best["last"], best["run"]).otherwise(0) + 1
+        return F.struct(F.when(run > best["c"], x).otherwise(best["v"]).alias("v"), F.greatest(best["c"], run).alias("c"), x.alias("last"), run.alias("run"))
+
+    return F.aggregate(F.sort_array(kept), start, longer, lambda best: F.struct(best["v"].alias("v"), best["c"].alias("c")))
 
 
 def count_value(arr, value) -> Column:

@@ -35,3 +35,17 @@ def global_row_number(df: DataFrame, order: list[Column | str], name: str = "row
         .withColumn(name, (F.col("_offset") + F.col("_mono") - F.col("_first") + F.lit(start)).cast("long"))
         .drop("_part", "_mono", "_first", "_offset")
     )
+
+
+def smallest(df: DataFrame, key: str, ties: list[str], n: int, accuracy: int = 10_000) -> DataFrame:
+    """Exactly the ``n`` rows with the smallest ``key``, ties by the columns ``ties``; all rows if there are fewer.
+
+    A quantile sketch gives a key that at least ``n`` rows reach and few more.  Only these are sorted.
+    """
+    rows = df.count()
+    if rows <= n:
+        return df
+    # the sketch's rank may be off by rows / accuracy
+    share = min(1.0, (n + 1) / rows + 2 / accuracy)
+    limit = df.agg(F.percentile_approx(key, share, accuracy)).first()[0]
+    return global_row_number(df.where(F.col(key) <= limit), [key, *ties], "_place").where(F.col("_place") <= n).drop("_place")

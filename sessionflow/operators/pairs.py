@@ -123,14 +123,14 @@ def near_pairs(pos: DataFrame, max_rel: int, max_pos_a: int) -> DataFrame:
     )
 
 
-def pair_graph(sessions: DataFrame, min_count: int = 3, max_rel: int = 3, max_pos_a: int = 15) -> DataFrame:
+def pair_graph(sessions: DataFrame, min_count: int = 3, max_rel: int = 3, max_pos_a: int = 15, counts: DataFrame | None = None) -> DataFrame:
     """Filtered positioned pair table with statistics taken before filtering.
 
     One row per (item_a, item_b, relative_pos); session_id / session_time of the row whose session has
-    the earliest (session_time, session_id).
+    the earliest (session_time, session_id).  ``counts`` are the sessions' pair counts where they are at hand.
     """
     incidence = sessions.select("SessionID", "ItemID")
-    stats = transition_probabilities(pair_counts(incidence), item_pair_totals(incidence)).filter(F.col("total_ocr_dupla") >= min_count)
+    stats = transition_probabilities(pair_counts(incidence) if counts is None else counts, item_pair_totals(incidence)).filter(F.col("total_ocr_dupla") >= min_count)
     rows = near_pairs(positioned(sessions), max_rel, max_pos_a)
     kept = rows.join(stats, ["item_a", "item_b"])
     return kept.groupBy("item_a", "item_b", "relative_pos").agg(

@@ -14,7 +14,7 @@ from sessionflow.functions import text as TX
 from sessionflow.functions.arrays import round_half_up
 from sessionflow.functions.times import ABS_MINUTES_EPOCH, parse_iso_zoned
 from sessionflow.operators import events as E
-from sessionflow.operators.ordering import global_row_number
+from sessionflow.operators.ordering import global_row_number, smallest
 from sessionflow.session import output_dir
 from sessionflow.sources.sinks import write_table
 from sessionflow.sources.tables import read_table
@@ -651,8 +651,7 @@ def sample_domain_balanced_views(spark: SparkSession, base_dir: str, n_views: in
     same domain), split into train / val.
 
     Weighted sampling without replacement by exponential keys (Efraimidis-Spirakis): key =
-    -ln(u) / weight with u from a seeded hash, the n smallest keys win; they are found by a range
-    partitioned global numbering, not a single-task sort.  'val' marks a hash-chosen share of the
+    -ln(u) / weight with u from a seeded hash, the n smallest keys win.  'val' marks a hash-chosen share of the
     drawn views and of the purchases.
     """
     events = _events(spark, base_dir).withColumn("item", E.item_of("event_info"))
@@ -664,9 +663,7 @@ def sample_domain_balanced_views(spark: SparkSession, base_dir: str, n_views: in
     # null domains form one group of their own: null-safe equality on the join key
     keyed = views.join(per_domain, views["domain_id"].eqNullSafe(per_domain["domain_id"])).drop(per_domain["domain_id"])
     keyed = keyed.withColumn("_key", -F.log(_uniform("session_id", "event_pos", seed=seed)) * F.col("_dn"))
-    drawn = global_row_number(keyed.select("session_id", "event_pos", "event_type", "_key"), ["_key", "session_id", "event_pos"], "_r").filter(
-        F.col("_r") <= n_views
-    )
+    drawn = smallest(keyed.select("session_id", "event_pos", "event_type", "_key"), "_key", ["session_id", "event_pos"], n_views)
     chosen = drawn.select("session_id", "event_pos", "event_type").unionByName(buys.select("session_id", "event_pos", "event_type"))
     val = _uniform("session_id", "event_pos", seed=seed + 1) < F.lit(val_share)
     return chosen.withColumn("set", F.when(val, F.lit("val")).otherwise(F.lit("train")))
