@@ -9,73 +9,63 @@ the weights.
 Probabilities are smoothed by Dirichlet priors: P(w | state) = (c(state w) + s P(w | shorter)) / (c(state) + s), and
 for the empty state (c(w) + 1) / (N + V + 1).
 
-The model is never in one place.  Documents fall into blocks of bounded size by a hash of their id.  Each block
-lists the n-grams it holds with their training counts, the lists are added up in parts by n-gram hash, and every block
-gets back what the others counted of its own n-grams, which are all the arcs its texts can take.  Most long n-grams occur
-in one block alone, so most of these numbers are 0 and take next to no room.
+The model is never in one place.  Texts are read in blocks of bounded size and kept as word numbers.  Each block lists the
+n-grams it holds with their training counts, length by length.  The lists are added up in parts by n-gram hash, and every block gets back what
+the others counted of its own n-grams, which are all the arcs its texts can take.  Most long n-grams occur in one block alone, so
+most of these numbers are 0 and take next to no room.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from sessionflow.llm.tables import stored, text_or_empty
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 6 << 20
-#: bits at the end of an n-gram's hash that hold its length
-LENGTH_BITS = np.uint64(3)
+BLOCK_BYTES = 4 << 20
 END = 0
 
 
 class Grams:
-    """The n-grams of a block of texts: each text is END, its words, END."""
-
-    def __init__(self, texts: list[str | None], order: int):
-        ids: dict[bytes, int] = {b"": END}
-        tokens = []
-        for text in texts:
-            words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-            tokens.append(np.fromiter([END, *(ids.setdefault(w, len(ids)) for w in words), END], np.int32, len(words) + 2))
-        self.lengths = np.array([len(t) - 1 for t in tokens])
-        one = np.fromiter((xxhash.xxh64_intdigest(w) for w in ids), np.uint64, len(ids))
-        flat = np.concatenate(tokens)
-        first = np.zeros(len(flat), bool)
-        first[np.cumsum(self.lengths + 1) - self.lengths - 1] = True
-        del tokens, ids
-        # n-grams that end at each token; those that would begin before the text are 0
-        words, ending, ends = one[flat], None, []
-        for k in range(1, order + 1):
-            if ending is None:
-                ending = words.copy()
-            else:
-                longer = np.zeros_like(words)
-                longer[1:] = mixed(ending[:-1], words[1:])
-                longer[1:][ending[:-1] == 0] = 0
-                longer[first] = 0
+    """The n-grams of a block of texts: each text is END, its words, END.
+
+    ``lengths`` are the texts' tokens without the first END, ``words`` the hashes of all tokens in a row.
+    """
+
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, order: int):
+        self.lengths = lengths
+        self.first = np.zeros(len(words), bool)
+        self.first[np.cumsum(lengths + 1) - lengths - 1] = True
+        #: for each length of n-grams the different ones in order, and for each token the place of the one that ends there
+        self.keys, self.places = [], []
+        ending = words
+        for k in range(order):
+            if k:
+                longer = np.zeros_like(words)  # n-grams that would begin before the text are 0
+                longer[1:] = np.where(ending[:-1] == 0, 0, mixed(ending[:-1], words[1:]))
+                longer[self.first] = 0
                 ending = longer
-            ends.append(np.where(ending == 0, 0, ending >> LENGTH_BITS << LENGTH_BITS | np.uint64(k)))
-        self.first = first
-        #: the different n-grams in order, and for each length and token the place of the one that ends there
-        self.keys, places = np.unique(np.concatenate(ends), return_inverse=True)
-        self.places = places.astype(np.int32).reshape(order, -1)
-
-    def counts(self, training: np.ndarray) -> np.ndarray:
-        """How often each n-gram occurs in the texts where ``training`` is true."""
+            keys, places = np.unique(ending, return_inverse=True)
+            self.keys.append(keys)
+            self.places.append(places.astype(np.int32))
+
+    def counts(self, training: np.ndarray) -> list[np.ndarray]:
+        """How often the n-grams of each length occur in the texts where ``training`` is true."""
         # the END before a text is only a state to start from; END is counted where the text ends
         counted = np.repeat(training, self.lengths + 1) & ~self.first
-        counts = np.zeros(len(self.keys), np.int64)
-        for places in self.places:
-            counts += np.bincount(places[counted], minlength=len(counts))
-        counts[self.keys == 0] = 0
+        counts = [np.bincount(places[counted], minlength=len(keys)) for keys, places in zip(self.keys, self.places)]
+        for keys, of in zip(self.keys, counts):
+            of[keys == 0] = 0
         return counts
 
 
@@ -84,56 +74,87 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def bytewise(numbers: np.ndarray) -> bytes:
-    """The first bytes of all numbers, then their second bytes, and so on: most of these are 0 and compress well."""
-    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """How many numbers there are, then compressed the first bytes of all of them, their second bytes, and so on: most are 0."""
+    planes = numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8) + pa.Codec("zstd").compress(planes, asbytes=True)
 
 
-def from_bytewise(data: bytes) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(columns.T).view(">u8").ravel().astype(np.uint64)
+def unpacked(data: bytes) -> np.ndarray:
+    count = int.from_bytes(data[:8])
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[8:], 8 * count, asbytes=True), np.uint8).reshape(8, count)
+    return np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64)
 
 
-def packed(keys: np.ndarray) -> bytes:
+def packed_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as differences."""
-    return bytewise(np.diff(keys, prepend=np.uint64(0)))
+    return packed(np.diff(keys, prepend=np.uint64(0)))
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(from_bytewise(data), dtype=np.uint64)
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
-def part_starts(keys: np.ndarray, parts: int) -> np.ndarray:
+def part_starts(keys: np.ndarray, parts: int) -> list[int]:
     """Where each of ``parts`` equal ranges of hashes begins in the sorted keys, and their end."""
-    return np.searchsorted(keys, np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)).tolist()
-
-
-def list_grams(order: int, parts: int):
-    def listed(block: pa.Table) -> pa.Table:
-        grams = Grams(block["text"].to_pylist(), order)
-        counts = grams.counts(block["training"].to_numpy())
-        starts = [0, *part_starts(grams.keys, parts), len(grams.keys)]
-        cut = list(zip(starts, starts[1:]))
-        return pa.table({
-            "block": pa.array([block["block"][0].as_py()] * parts, pa.int64()), "part": pa.array(range(parts), pa.int64()),
-            "keys": pa.array([packed(grams.keys[a:b]) for a, b in cut], pa.binary()), "counts": pa.array([bytewise(counts[a:b]) for a, b in cut], pa.binary()),
-        })
+    return [0, *np.searchsorted(keys, np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)).tolist(), len(keys)]
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, list[np.ndarray], dict[bytes, int]]]:
+    """(ids, training, tokens of each text, numbers of the words) of up to some ``BLOCK_BYTES`` of text, at least one."""
+    ids, training, texts, words, size, kind = [], [], [], {b"": END}, 0, None
+    for batch in batches:
+        kind = batch["id"].type
+        for key, text, learned in zip(batch["id"], batch["text"], batch["training"]):
+            found = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
+            texts.append(np.fromiter([END, *(words.setdefault(w, len(words)) for w in found), END], np.int64, len(found) + 2))
+            ids.append(key.as_py())
+            training.append(learned.as_py())
+            size += len(text.as_py() or "")
+            if size >= BLOCK_BYTES:
+                yield pa.array(ids, kind), np.array(training), texts, words
+                ids, training, texts, words, size = [], [], [], {b"": END}, 0
+    if ids:
+        yield pa.array(ids, kind), np.array(training), texts, words
+
+
+def list_grams(order: int, parts: int, names: list[str]):
+    """One row for each text, and with the first text of a block its words' hashes and its n-grams in parts."""
+    gram = pa.struct([("order", pa.int32()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for number, (ids, training, texts, words) in enumerate(blocks(batches)):
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+            grams = Grams(hashes[np.concatenate(texts)], np.array([len(t) - 1 for t in texts]), order)
+            rows = []
+            for k, (keys, counts) in enumerate(zip(grams.keys, grams.counts(training))):
+                starts = part_starts(keys, parts)
+                rows += [{"order": k, "part": part, "keys": packed_keys(keys[a:b]), "counts": packed(counts[a:b])} for part, (a, b) in enumerate(zip(starts, starts[1:])) if b > a]
+            rest = [None] * (len(texts) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([task + number] * len(texts), pa.int64()), pa.array(range(len(texts)), pa.int32()), ids, pa.array(training), pa.array([packed(t[1:-1]) for t in texts], pa.binary()),
+                    pa.array([hashes.tobytes(), *rest], pa.binary()), pa.array([rows, *rest], pa.list_(gram)),
+                ],
+                names,
+            )
 
     return listed
 
 
 def add_up(part: pa.Table) -> pa.Table:
     """What other blocks counted of the n-grams that each block listed, and this part's words and different words."""
-    keys = [unpacked(x.as_py()) for x in part["keys"]]
-    counts = np.concatenate([from_bytewise(x.as_py()) for x in part["counts"]]).astype(np.int64)
+    keys = [unpacked_keys(x.as_py()) for x in part["keys"]]
+    counts = np.concatenate([unpacked(x.as_py()) for x in part["counts"]]).astype(np.int64)
     different, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(place, counts, len(different)).astype(np.int64)
-    words = sums[different & np.uint64(7) == 1]
+    words = sums if part["order"][0].as_py() == 0 else sums[:0]
     others, ends = sums[place] - counts, np.cumsum([len(k) for k in keys])
-    rows = len(keys)
+    rest = [0] * (len(keys) - 1)
     return pa.table({
-        "block": part["block"], "part": part["part"], "others": pa.array([bytewise(others[b - len(k) : b]) for k, b in zip(keys, ends)], pa.binary()),
-        "tokens": pa.array([int(words.sum())] + [0] * (rows - 1), pa.int64()), "types": pa.array([int((words > 0).sum())] + [0] * (rows - 1), pa.int64()),
+        "home": part["block"], "order": part["order"], "part": part["part"], "others": pa.array([packed(others[b - len(k) : b]) for k, b in zip(keys, ends)], pa.binary()),
+        "tokens": pa.array([int(words.sum()), *rest], pa.int64()), "types": pa.array([int((words > 0).sum()), *rest], pa.int64()),
     })
 
 
@@ -154,16 +175,21 @@ def run_automaton(arcs: list[list[float]], failures: list[list[float]], last: in
 
 def score_block(order: int, strength: float, tokens: int, types: int, id_column: str):
     def scored(block: pa.Table, others: pa.Table) -> pa.Table:
-        grams = Grams(block["text"].to_pylist(), order)
-        others = np.concatenate([from_bytewise(x.as_py()) for x in others.sort_by("part")["others"]]).astype(np.int64)
-        counts = grams.counts(block["training"].to_numpy()) + others
+        block, others = block.sort_by("place"), others.sort_by([("order", "ascending"), ("part", "ascending")])
+        hashes = np.frombuffer(block["words"][0].as_py(), np.uint64)
+        texts = [np.concatenate([[END], unpacked(x.as_py()).astype(np.int64), [END]]) for x in block["tokens"]]
+        grams = Grams(hashes[np.concatenate(texts)], np.array([len(t) - 1 for t in texts]), order)
+        of = others["order"].to_numpy()
+        counts = grams.counts(block["training"].to_numpy())
+        for k in range(order):
+            counts[k] = counts[k] + np.concatenate([unpacked(others["others"][row].as_py()) for row in np.flatnonzero(of == k).tolist()]).astype(np.int64)
         at = np.flatnonzero(~grams.first)
-        seen = [counts[grams.places[k][at]] for k in range(order)]
+        seen = [counts[k][grams.places[k][at]] for k in range(order)]
         smooth = (seen[0] + 1) / (tokens + types + 1)
         base = np.log10(smooth)
         arcs, failures = [base], [np.zeros(len(at))]
         for k in range(1, order):
-            context = counts[grams.places[k - 1][at - 1]].astype(np.float64)
+            context = counts[k - 1][grams.places[k - 1][at - 1]].astype(np.float64)
             smooth = (seen[k] + strength * smooth) / (context + strength)
             arcs.append(np.where(seen[k] > 0, np.log10(smooth), np.nan))
             failures.append(np.log10(strength / (context + strength)))
@@ -190,17 +216,21 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, strength: flo
     training = ~F.coalesce(held_out, F.lit(False))
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), training.alias("training"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    lists = texts.groupBy("block").applyInArrow(list_grams(order, blocks), "block long, part long, keys binary, counts binary")
-    sums = stored(lists.groupBy("part").applyInArrow(add_up, "block long, part long, others binary, tokens long, types long"), "ngram-sums")
+    key = docs.schema[id_column]
+    gram = StructType([StructField("order", IntegerType()), StructField("part", LongType()), StructField("keys", BinaryType()), StructField("counts", BinaryType())])
+    schema = StructType([
+        StructField("block", LongType()), StructField("place", IntegerType()), StructField("id", key.dataType), StructField("training", BooleanType()), StructField("tokens", BinaryType()),
+        StructField("words", BinaryType()), StructField("grams", ArrayType(gram)),
+    ])
+    rows = stored(texts.mapInArrow(list_grams(order, size // BLOCK_BYTES + 1, schema.names), schema), "numbered-texts")
+    lists = rows.where("grams is not null").select("block", F.inline("grams"))
+    sums = stored(lists.groupBy("order", "part").applyInArrow(add_up, "home long, order int, part long, others binary, tokens long, types long"), "ngram-sums")
     tokens, types = (x or 0 for x in sums.agg(F.sum("tokens"), F.sum("types")).first())
-    kind = docs.schema[id_column].dataType.simpleString()
     return (
-        texts.groupBy("block")
-        .cogroup(sums.select("block", "part", "others").groupBy("block"))
+        rows.drop("grams").groupBy("block")
+        .cogroup(sums.select("home", "order", "part", "others").groupBy("home"))
         .applyInArrow(
             score_block(order, strength, tokens, types, id_column),
-            f"`{id_column}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+            f"`{id_column}` {key.dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )
