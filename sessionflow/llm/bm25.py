@@ -186,13 +186,15 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "d
 
     Every different word of the query counts once; of equal scores the smaller id is first.  Documents that share
     no word with the query are no hits, so a null or empty text finds nothing and is never found.  Ids must be whole
-    numbers; rows without id are left out.
+    numbers; rows without id are left out.  Queries that repeat an id are one, with the first of their texts in order; documents that
+    repeat an id are hits of their own.
     """
     spark = docs.sparkSession
     index = stored(build_index(docs.where(F.col(id_column).isNotNull()), id_column, text_column), "bm25-index")
     documents, words = index.agg(F.sum(F.size("ids")), F.sum("words")).first()
     results = []
-    for batch in query_batches(queries.where(F.col(id_column).isNotNull()), id_column, text_column):
+    queries = queries.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.min(text_column).alias(text_column))
+    for batch in query_batches(queries, id_column, text_column):
         batch.mean_length = max(1, words or 0) / max(1, documents or 0)
         batch.weights = term_weights(index, batch.vocabulary, documents or 0)
         shared = spark.sparkContext.broadcast(vars(batch))

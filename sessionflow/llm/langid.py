@@ -138,11 +138,12 @@ def identify_language(
 ) -> DataFrame:
     """One row per input row: id, held_out, lang_pred, score.
 
-    Learns from rows with a language where ``held_out`` is false, at most about ``per_language`` texts of each;
+    Learns from rows with a language where ``held_out`` is false or null, which count as false, at most about ``per_language`` texts of each;
     the number of languages is taken to be small.  ``score`` is the probability of the language given the
     text, if all are equally likely before.  A null text, one without letters, and any text when there is nothing
     to learn from gets ``und`` and 0.  Other columns are not read.
     """
+    held_out = F.coalesce(held_out, F.lit(False))
     model = train(docs.where(~held_out & F.col(lang_column).isNotNull()), id_column, text_column, lang_column, per_language)
     rows = docs.select(F.col(id_column), held_out.alias("held_out"), F.col(text_column).alias("text"), F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     if model is None:

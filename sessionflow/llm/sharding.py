@@ -72,7 +72,13 @@ def shard_documents(docs: DataFrame, limit: int, id_column: str = "doc_id", text
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Write every row once as Parquet, one folder and one file for each shard, and return what ``shard_documents`` gives."""
+    """Write every row once as Parquet, one folder and one file for each shard, and return what ``shard_documents`` gives.
+
+    The folders are named by the column ``shard``, with underscores behind it where the documents have a column of that name.
+    """
     placed = shard_documents(docs, limit, id_column, text_column, F.struct("*").alias("row"))
-    placed.select("row.*", F.col("shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+    folder, taken = "shard", {c.lower() for c in docs.columns}
+    while folder in taken:
+        folder += "_"
+    placed.select("row.*", F.col("shard").alias(folder)).repartition(folder).write.partitionBy(folder).parquet(path)
     return placed.drop("row")

@@ -59,6 +59,13 @@ def test_every_row_is_written_once(spark, tmp_path):
     assert Counter(r.shard for r in written.collect()) == Counter(r.shard for r in shards.collect())
 
 
+def test_shards_of_documents_with_a_shard_column(spark, tmp_path):
+    docs = documents(spark).withColumn("Shard", F.lit("mine"))
+    assert write_shards(docs, str(tmp_path / "shards"), 200).count() == len(ROWS)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(repr, written.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
+
+
 def filled(sizes: dict, weights: dict, most: int) -> dict:
     """Targets by handing out what is left by weight again and again."""
     target, left = dict.fromkeys(sizes, 0.0), float(sum(sizes.values()))
