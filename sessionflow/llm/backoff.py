@@ -26,13 +26,16 @@ import xxhash
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from sessionflow.llm.tables import stored, text_or_empty
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 12 << 20
+#: n-grams of several words are known by this many bits of their hashes, words by all 64
+GRAM_BITS = 56
 END = 0
 
 
@@ -55,7 +58,7 @@ class Grams:
                 longer[1:] = np.where(ending[:-1] == 0, 0, mixed(ending[:-1], words[1:]))
                 longer[self.first] = 0
                 ending = longer
-            keys, places = np.unique(ending, return_inverse=True)
+            keys, places = np.unique(ending >> np.uint64(64 - GRAM_BITS) if k else ending, return_inverse=True)
             self.keys.append(keys)
             self.places.append(places.astype(np.int32))
 
@@ -95,50 +98,66 @@ def unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
-def part_starts(keys: np.ndarray, parts: int) -> list[int]:
+def part_starts(keys: np.ndarray, parts: int, bits: int) -> list[int]:
     """Where each of ``parts`` equal ranges of hashes begins in the sorted keys, and their end."""
-    return [0, *np.searchsorted(keys, np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)).tolist(), len(keys)]
-
-
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, list[np.ndarray], dict[bytes, int]]]:
-    """(ids, training, tokens of each text, numbers of the words) of up to some ``BLOCK_BYTES`` of text, at least one."""
-    ids, training, texts, words, size, kind = [], [], [], {b"": END}, 0, None
-    for batch in batches:
-        kind = batch["id"].type
-        for key, text, learned in zip(batch["id"], batch["text"], batch["training"]):
-            found = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
-            texts.append(np.fromiter([END, *(words.setdefault(w, len(words)) for w in found), END], np.int64, len(found) + 2))
-            ids.append(key.as_py())
-            training.append(learned.as_py())
-            size += len(text.as_py() or "")
-            if size >= BLOCK_BYTES:
-                yield pa.array(ids, kind), np.array(training), texts, words
-                ids, training, texts, words, size = [], [], [], {b"": END}, 0
-    if ids:
-        yield pa.array(ids, kind), np.array(training), texts, words
-
-
-def list_grams(order: int, parts: int, names: list[str]):
-    """One row for each text, and with the first text of a block its words' hashes and its n-grams in parts."""
-    gram = pa.struct([("order", pa.int32()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    return [0, *np.searchsorted(keys, np.array([k * 2**bits // parts for k in range(1, parts)], np.uint64)).tolist(), len(keys)]
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
-        for number, (ids, training, texts, words) in enumerate(blocks(batches)):
+
+def number_words(names: list[str]):
+    """One row for each block of up to some ``BLOCK_BYTES`` of text, at least one text: its texts as word numbers, and the words' hashes."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, number, kind = TaskContext.get().partitionId() << 32, 0, None
+        ids, training, lengths, tokens, words, size = [], [], [], [], {b"": END}, 0
+
+        def block() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-            grams = Grams(hashes[np.concatenate(texts)], np.array([len(t) - 1 for t in texts]), order)
-            rows = []
-            for k, (keys, counts) in enumerate(zip(grams.keys, grams.counts(training))):
-                starts = part_starts(keys, parts)
-                rows += [{"order": k, "part": part, "keys": packed_keys(keys[a:b]), "counts": packed(counts[a:b])} for part, (a, b) in enumerate(zip(starts, starts[1:])) if b > a]
-            rest = [None] * (len(texts) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([task + number] * len(texts), pa.int64()), pa.array(range(len(texts)), pa.int32()), ids, pa.array(training), pa.array([packed(t[1:-1]) for t in texts], pa.binary()),
-                    pa.array([hashes.tobytes(), *rest], pa.binary()), pa.array([rows, *rest], pa.list_(gram)),
-                ],
-                names,
-            )
+            row = [pa.array([task + number]), pa.array([ids], pa.list_(kind)), pa.array([training], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64()))]
+            return pa.RecordBatch.from_arrays([*row, pa.array([packed(np.concatenate(tokens))], pa.binary()), pa.array([hashes.tobytes()], pa.binary())], names)
+
+        for batch in batches:
+            kind = batch["id"].type
+            for key, text, learned in zip(batch["id"], batch["text"], batch["training"]):
+                text = text.as_py() or ""
+                found = text.encode("utf-8", "surrogatepass").lower().split()
+                tokens.append(np.fromiter([END, *(words.setdefault(w, len(words)) for w in found), END], np.int32, len(found) + 2))
+                ids.append(key.as_py())
+                training.append(learned.as_py())
+                lengths.append(len(found) + 1)
+                size += len(text)
+                if size >= BLOCK_BYTES:
+                    yield block()
+                    ids, training, lengths, tokens, words, size, number = [], [], [], [], {b"": END}, 0, number + 1
+        if ids:
+            yield block()
+
+    return numbered
+
+
+def grams_of(row: dict, order: int) -> tuple[Grams, np.ndarray]:
+    """The n-grams of a block, and which of its texts are for training."""
+    hashes = np.frombuffer(row["words"], np.uint64)
+    return Grams(hashes[unpacked(row["tokens"]).astype(np.int32)], np.array(row["lengths"]), order), np.array(row["training"])
+
+
+def list_grams(order: int, parts: int):
+    """The different n-grams of each block with their training counts, by length and part of the hashes."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                block = batch.slice(row, 1).to_pylist()[0]
+                grams, training = grams_of(block, order)
+                for k, (keys, counts) in enumerate(zip(grams.keys, grams.counts(training))):
+                    starts = part_starts(keys, parts, GRAM_BITS if k else 64)
+                    cut = [(part, a, b) for part, (a, b) in enumerate(zip(starts, starts[1:])) if b > a]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([block["block"]] * len(cut)), pa.array([k] * len(cut), pa.int32()), pa.array([part for part, *_ in cut]),
+                            pa.array([packed_keys(keys[a:b]) for _, a, b in cut], pa.binary()), pa.array([packed(counts[a:b]) for _, a, b in cut], pa.binary()),
+                        ],
+                        ["block", "order", "part", "keys", "counts"],
+                    )
 
     return listed
 
@@ -173,14 +192,13 @@ def run_automaton(arcs: list[list[float]], failures: list[list[float]], last: in
     return total
 
 
-def score_block(order: int, strength: float, tokens: int, types: int, id_column: str):
+def score_block(order: int, strength: float, tokens: int, types: int, id_column: str, kind: pa.DataType):
     def scored(block: pa.Table, others: pa.Table) -> pa.Table:
-        block, others = block.sort_by("place"), others.sort_by([("order", "ascending"), ("part", "ascending")])
-        hashes = np.frombuffer(block["words"][0].as_py(), np.uint64)
-        texts = [np.concatenate([[END], unpacked(x.as_py()).astype(np.int64), [END]]) for x in block["tokens"]]
-        grams = Grams(hashes[np.concatenate(texts)], np.array([len(t) - 1 for t in texts]), order)
+        others = others.sort_by([("order", "ascending"), ("part", "ascending")])
+        block = block.to_pylist()[0]
+        grams, training = grams_of(block, order)
         of = others["order"].to_numpy()
-        counts = grams.counts(block["training"].to_numpy())
+        counts = grams.counts(training)
         for k in range(order):
             counts[k] = counts[k] + np.concatenate([unpacked(others["others"][row].as_py()) for row in np.flatnonzero(of == k).tolist()]).astype(np.int64)
         at = np.flatnonzero(~grams.first)
@@ -197,7 +215,7 @@ def score_block(order: int, strength: float, tokens: int, types: int, id_column:
         starts = ends - grams.lengths
         scores = [run_automaton([x[a:b].tolist() for x in arcs], [x[a:b].tolist() for x in failures], order - 1) for a, b in zip(starts, ends)]
         return pa.table({
-            id_column: block["id"], "held_out": pa.compute.invert(block["training"]), "n_tokens": pa.array(grams.lengths), "n_known": pa.array(np.add.reduceat((seen[0] > 0).astype(np.int64), starts)),
+            id_column: pa.array(block["ids"], kind), "held_out": pa.array(~training), "n_tokens": pa.array(grams.lengths), "n_known": pa.array(np.add.reduceat((seen[0] > 0).astype(np.int64), starts)),
             "train_tokens": pa.array(np.full(len(starts), tokens)), "base_score": pa.array(np.add.reduceat(base, starts)), "score": pa.array(scores, pa.float64()),
         })
 
@@ -217,20 +235,19 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, strength: flo
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), training.alias("training"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     key = docs.schema[id_column]
-    gram = StructType([StructField("order", IntegerType()), StructField("part", LongType()), StructField("keys", BinaryType()), StructField("counts", BinaryType())])
     schema = StructType([
-        StructField("block", LongType()), StructField("place", IntegerType()), StructField("id", key.dataType), StructField("training", BooleanType()), StructField("tokens", BinaryType()),
-        StructField("words", BinaryType()), StructField("grams", ArrayType(gram)),
+        StructField("block", LongType()), StructField("ids", ArrayType(key.dataType)), StructField("training", ArrayType(BooleanType())), StructField("lengths", ArrayType(LongType())),
+        StructField("tokens", BinaryType()), StructField("words", BinaryType()),
     ])
-    rows = stored(texts.mapInArrow(list_grams(order, size // BLOCK_BYTES + 1, schema.names), schema), "numbered-texts")
-    lists = rows.where("grams is not null").select("block", F.inline("grams"))
+    rows = stored(texts.mapInArrow(number_words(schema.names), schema), "numbered-texts")
+    lists = rows.mapInArrow(list_grams(order, size // BLOCK_BYTES + 1), "block long, order int, part long, keys binary, counts binary")
     sums = stored(lists.groupBy("order", "part").applyInArrow(add_up, "home long, order int, part long, others binary, tokens long, types long"), "ngram-sums")
     tokens, types = (x or 0 for x in sums.agg(F.sum("tokens"), F.sum("types")).first())
     return (
-        rows.drop("grams").groupBy("block")
+        rows.groupBy("block")
         .cogroup(sums.select("home", "order", "part", "others").groupBy("home"))
         .applyInArrow(
-            score_block(order, strength, tokens, types, id_column),
+            score_block(order, strength, tokens, types, id_column, to_arrow_type(key.dataType)),
             f"`{id_column}` {key.dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )
