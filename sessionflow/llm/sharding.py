@@ -54,7 +54,7 @@ def shard_documents(docs: DataFrame, limit: int, id_column: str = "doc_id", text
     but one that holds a single larger document.  A null text has no bytes; rows without id share a hash and
     part like repeated rows.  Other columns are not read.
     """
-    open_rows, settled, depth = stored(hashed(docs, id_column, text_column, *carried), "shard-hashes"), [], 0
+    open_rows, settled, depth = stored(hashed(docs, id_column, text_column, *carried), "shard-hashes", "zstd"), [], 0
     while True:
         depth += STRIDE
         celled = open_rows.withColumn("cell", F.expr(f"shiftrightunsigned(hash, {64 - depth})"))

@@ -16,7 +16,7 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back.
 
     Cuts the lineage with files that survive a lost executor, and fixes what is computed once but read
@@ -24,7 +24,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     removed_at_end(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
