@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 from sessionflow.plans import lists as L
 from tests import listref
 
@@ -66,16 +68,19 @@ def test_runoff_brute_force(spark, sf001):
     assert got == want
 
 
-def test_sweep_limit_zero_and_one(spark, sf001):
-    rows = L.rerank_limit_sweep(spark, sf001).collect()
-    limits = sorted({r["percent_limit"] for r in rows})
-    assert [round(x, 1) for x in limits] == [round(i / 10, 1) for i in range(11)]
-    want = listref.per_list_metrics(sf001)
-    _, _, meta = listref.load(sf001)
-    for r in rows:
-        if r["percent_limit"] == 1.0:
-            base = [w for w in want.values() if w["model"] == r["model"]]
-            assert r["count"] == len(base)
+def test_sweep_gives_the_mean_of_the_reranked_lists(spark, sf001):
+    lists, lines, meta = listref.load(sf001)
+    found = {}
+    for _, line, model, items in lists:
+        if line not in lines or lines[line][1] is None:
+            continue
+        target, domains = lines[line][1], [meta.get(x) for x in items or []]
+        for step in range(11):
+            moved, of, _ = listref.rerank(items or [], domains, step / 10)
+            score = listref.metrics(moved, target, of, meta.get(target))["ndcg_ml"]
+            found.setdefault((model, step), []).append(score)
+    got = {(r["model"], round(r["percent_limit"] * 10)): (r["count"], r["ndcg_ml"]) for r in L.rerank_limit_sweep(spark, sf001).collect()}
+    assert got == {key: (len(scores), pytest.approx(sum(scores) / len(scores))) for key, scores in found.items()}
 
 
 def test_personalisation_pairs(spark, sf001):

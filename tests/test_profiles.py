@@ -6,8 +6,9 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from sessionflow.plans import profiles
+from sessionflow.plans import profiles, views
 from sessionflow.sources.tables import read_table
+from tests.helpers import duck
 
 
 @pytest.mark.parametrize("sf", ["odd", "sf0.01"])
@@ -36,3 +37,16 @@ def test_nan_nulls_and_no_numbers(spark):
     rows = spark.createDataFrame([(float("nan"), None, "x"), (2.0, None, "y"), (None, None, "z")], "`a.b` double, n int, s string")
     assert [tuple(r) for r in profiles.numeric_quartiles(rows).collect()] == [("a.b", 1, 2.0, 2.0, 2.0), ("n", 0, None, None, None)]
     assert profiles.numeric_quartiles(rows.select("s")).count() == 0
+
+
+def test_column_profile_in_sql(spark, odd):
+    got = {r["column_name"]: r for r in views.profile_table_columns(spark, odd).collect()}
+    con = duck(odd)
+    assert len(got) == len(read_table(spark, odd, "view_log").columns)
+    for c, r in got.items():
+        rows, nulls, distinct, low, high = con.execute(f"SELECT count(*), count(*) - count({c}), count(DISTINCT {c}), min({c})::VARCHAR, max({c})::VARCHAR FROM view_log").fetchone()
+        assert (r["rows"], r["nulls"], r["distinct"], r["min_value"], r["max_value"]) == (rows, nulls, distinct, low, high)
+        if c == "eventdate":
+            assert r["mean"] is r["stddev"] is None
+        else:
+            assert (r["mean"], r["stddev"]) == pytest.approx(con.execute(f"SELECT avg({c}), stddev_samp({c}::DOUBLE) FROM view_log").fetchone())

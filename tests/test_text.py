@@ -86,3 +86,23 @@ def test_iso_times_with_any_fraction(spark):
     texts = ["2026-01-25T11:30:42Z", "2026-01-25T11:30:42.5-0400", "2026-01-25T11:30:42.123456+00:00", "2026-01-25T11:30:42", "2026-13-01T00:00:00Z"]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(F.date_format(parse_iso_zoned("t"), "HH:mm:ss.SSSSSS")).collect()]
     assert got == ["11:30:42.000000", "15:30:42.500000", "11:30:42.123456", None, None]
+
+
+def test_event_texts_in_plain_python(spark, odd):
+    titles = {r["item_id"]: r["title"] for r in M._items(spark, odd).collect()}
+    last = {(r["session_id"], r["event_pos"]): list(r["tokens"]) for r in M.last_text_feature(spark, odd).collect()}
+    windows = {(r["session_id"], r["event_pos"]): [list(t) for t in r["window"]] for r in M.recent_search_token_window(spark, odd).collect()}
+    sessions = {}
+    for r in M._timed(spark, odd).collect():
+        sessions.setdefault(r["session_id"], []).append(r)
+    seen = 0
+    for events in sessions.values():
+        before = []
+        for r in sorted(events, key=lambda r: (r["event_timestamp"], r["event_pos"])):
+            key, search = (r["session_id"], r["event_pos"]), r["event_type"] == "search" and r["event_info"] is not None
+            text = r["event_info"] if search else titles.get(r["item"]) if r["is_view"] else None
+            assert last[key] == ((ref_tokens(text) if text is not None else []) + ["PAD"] * 10)[:10]
+            assert windows[key] == before[-5:]
+            before.append(ref_tokens(r["event_info"]) if search else ["PAD"])
+            seen += 1
+    assert seen == len(last) == len(windows)
