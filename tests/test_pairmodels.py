@@ -48,3 +48,15 @@ def test_l2_distance_matches_plain_python(spark):
     got = [r[0] for r in df.select(l2_distance("a", "b", PM.DISTANCE_EPS)).collect()]
     want = [math.sqrt(sum((x - y + PM.DISTANCE_EPS) ** 2 for x, y in zip(a, b))) for a, b in rows]
     assert all(abs(g - w) < 1e-6 for g, w in zip(got, want))
+
+
+def test_negatives_left_in_plain_python(spark, odd):
+    graph, edges = PM.graph_and_edges(spark, odd)
+    near = {}
+    for r in edges.collect():
+        near.setdefault(r["item"], set()).add(r["nb"])
+    pairs = {(r["item_a"], r["item_b"]) for r in graph.collect()}
+    items = {a for a, _ in pairs}
+    want = {(a, b): (len(near[a] | near[b]), len(items - near[a] - near[b]), len(near[a] & near[b]) / len(near[a] | near[b])) for a, b in pairs}
+    rows = PM.negatives_left_per_pair(spark, odd).collect()
+    assert len(rows) == len(want) and {(r["item_a"], r["item_b"]): tuple(r)[2:] for r in rows} == want
