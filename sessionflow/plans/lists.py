@@ -170,6 +170,12 @@ def instant_runoff_fusion(spark: SparkSession, base_dir: str) -> DataFrame:
     return FU.instant_runoff(_lists(spark, base_dir))
 
 
+def submission(fused: DataFrame, items: DataFrame, limit: float, size: int) -> DataFrame:
+    """Fused lists with the dominant domain's items first, cut to ``size`` or padded with 0."""
+    moved = rerank_lists(R.with_domains(fused, items).withColumn("_s", R.domain_share("items", "domains")), limit, size)
+    return moved.select(*[c for c in fused.columns if c != "items"], right_pad(F.coalesce("items", F.array().cast("array<bigint>")), size, F.lit(0).cast("long")).alias("items"))
+
+
 def export_submission_lists(spark: SparkSession, base_dir: str, out_dir: str | None = None, limit: float = RERANK_LIMIT,
                             size: int = SUBMISSION_SIZE) -> DataFrame:
     """Borda-fused, domain re-ranked lists padded with 0 to ``size``; when writing, the positional text file.
@@ -178,9 +184,7 @@ def export_submission_lists(spark: SparkSession, base_dir: str, out_dir: str | N
     order, are the ordered file, and no single task writes all lines.
     """
     borda = FU.fuse(_lists(spark, base_dir)).filter(F.col("method") == "borda").select("session_line", "items")
-    with_dom = R.with_domains(borda, _items(spark, base_dir)).withColumn("_s", R.domain_share("items", "domains"))
-    moved = rerank_lists(with_dom, limit, size)
-    sub = moved.select("session_line", right_pad(F.coalesce("items", F.array().cast("array<bigint>")), size, F.lit(0).cast("long")).alias("items"))
+    sub = submission(borda, _items(spark, base_dir), limit, size)
     out = _out(spark, out_dir)
     if out:
         lines = sub.orderBy("session_line").select(F.array_join(F.transform("items", lambda x: x.cast("string")), ",").alias("line"))
