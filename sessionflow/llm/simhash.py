@@ -130,7 +130,7 @@ def links(prints: DataFrame, bits: int = BITS) -> DataFrame:
     a, b = keys.select("key", F.col("print").alias("a")), keys.select("key", F.col("print").alias("b"))
     differing = F.col("a").bitwiseXOR(F.col("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= bits) & (F.shiftright("key", 34) == first_table(differing))
-    return a.join(b, "key").where(near).select("a", "b").distinct()
+    return a.join(b.hint("merge"), "key").where(near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -143,9 +143,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS, i
     rows = stored(docs.select(F.col(id_column).alias("id"), fingerprints(F.col(text_column), shingle).alias("print")), "fingerprints")
     prints = stored(rows.groupBy("print").agg(F.min("id").alias("first")), "distinct-fingerprints")
     roots = connected(links(prints, bits))
-    prints = prints.join(roots.select(F.col("node").alias("print"), "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    prints = prints.join(roots.select(F.col("node").alias("print"), "root").hint("merge"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = prints.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = prints.join(smallest, "root").select("print", "component_id")
-    return rows.join(found, "print").select(
+    found = prints.join(smallest.hint("merge"), "root").select("print", "component_id")
+    return rows.join(found.hint("merge"), "print").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
