@@ -60,3 +60,9 @@ def test_negatives_left_in_plain_python(spark, odd):
     want = {(a, b): (len(near[a] | near[b]), len(items - near[a] - near[b]), len(near[a] & near[b]) / len(near[a] | near[b])) for a, b in pairs}
     rows = PM.negatives_left_per_pair(spark, odd).collect()
     assert len(rows) == len(want) and {(r["item_a"], r["item_b"]): tuple(r)[2:] for r in rows} == want
+
+
+def test_negatives_are_made_last_and_not_shuffled(spark, odd, capsys):
+    PM.sample_triplet_negatives(spark, odd).explain()
+    above = capsys.readouterr().out.split("MapInArrow")[0]
+    assert "Exchange" not in above and "Join" not in above
