@@ -129,3 +129,11 @@ def test_training_windows_differ_in_train_rows_alone(spark, odd):
         for model in ("most_popular", "cooccurrence", "item_knn"):
             r = rows[days, model]
             assert (r["train_rows"], r["train_sessions"], r["train_items"]) == want[:3] and abs(r["known_share"] - want[3]) < 1e-9
+
+
+def test_khop_reach_is_written_out_last_and_not_shuffled(spark, capsys):
+    from sessionflow.operators.pairs import khop_reachable
+
+    khop_reachable(_counts(spark, [(1, 2), (2, 3), (3, 4)]), 1).explain()
+    above = capsys.readouterr().out.split("MapInArrow")[0]
+    assert "Exchange" not in above and "Aggregate" not in above
