@@ -66,3 +66,9 @@ def test_negatives_are_made_last_and_not_shuffled(spark, odd, capsys):
     PM.sample_triplet_negatives(spark, odd).explain()
     above = capsys.readouterr().out.split("MapInArrow")[0]
     assert "Exchange" not in above and "Join" not in above
+
+
+def test_common_neighbours_are_not_joined_one_by_one(spark, odd, capsys):
+    PM.negatives_left_per_pair(spark, odd).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "[other" not in plan
