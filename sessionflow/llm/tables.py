@@ -50,6 +50,9 @@ def keyed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
 
 
 def rows_by_key(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Join ``found`` (key and more) to one row of each key in ``rows``."""
+    """Join ``found`` (key and more) to one row of each key in ``rows``.
+
+    ``found`` grows with the documents and is merged rather than broadcast, which would take it through Spark's driver.
+    """
     once = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.select("key", "row").join(found, "key").withColumn("once", once).where("once = 1").drop("once")
+    return rows.select("key", "row").join(found.hint("merge"), "key").withColumn("once", once).where("once = 1").drop("once")

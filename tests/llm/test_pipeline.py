@@ -19,3 +19,9 @@ def test_copies_go_and_other_rows_stay(spark):
     assert sorted(str(k) for k, _ in kept) == ["1", "12", "20", "3", "30", "5", "8", "None"]
     near = pipeline.drop_near_copies(spark, stored(documents(spark), "rows"), "").collect()
     assert sorted(str(r.doc_id) for r in near) == ["1", "20", "3", "30", "5", "None"]
+
+
+def test_kept_keys_are_not_broadcast(spark, capsys):
+    pipeline.drop_near_copies(spark, stored(documents(spark), "rows"), "").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
