@@ -72,3 +72,8 @@ def test_common_neighbours_are_not_joined_one_by_one(spark, odd, capsys):
     PM.negatives_left_per_pair(spark, odd).explain()
     plan = capsys.readouterr().out
     assert "MapInArrow" in plan and "[other" not in plan
+
+
+def test_ranking_loss_triplets_gather_no_bitmaps(spark, odd, capsys):
+    PM.bpr_triplet_values(spark, odd).explain()
+    assert "bitmap_construct_agg" not in capsys.readouterr().out
