@@ -77,3 +77,8 @@ def test_common_neighbours_are_not_joined_one_by_one(spark, odd, capsys):
 def test_ranking_loss_triplets_gather_no_bitmaps(spark, odd, capsys):
     PM.bpr_triplet_values(spark, odd).explain()
     assert "bitmap_construct_agg" not in capsys.readouterr().out
+
+
+def test_margin_triplets_gather_no_bitmaps(spark, odd, capsys):
+    PM.triplet_margin_quality(spark, odd).explain()
+    assert "bitmap_construct_agg" not in capsys.readouterr().out
