@@ -1,6 +1,7 @@
 import math
 
 from sessionflow.functions.arrays import l2_distance
+from sessionflow.operators import setpairs as SP
 from sessionflow.plans import pairmodels as PM
 
 
@@ -82,3 +83,21 @@ def test_ranking_loss_triplets_gather_no_bitmaps(spark, odd, capsys):
 def test_margin_triplets_gather_no_bitmaps(spark, odd, capsys):
     PM.triplet_margin_quality(spark, odd).explain()
     assert "bitmap_construct_agg" not in capsys.readouterr().out
+
+
+def test_overlaps_add_up_over_slices_of_the_sets(spark, monkeypatch):
+    # made-up rows for the test, cut into many slices
+    graph, edges, links = _graph_and_edges(spark)
+    monkeypatch.setattr(SP, "SLICE", 20)
+    near = {}
+    for a, b in links:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    ids = edges.selectExpr("nb", "nb + 1 as id").distinct()
+    sets, width = SP.sliced_neighbours(edges, ids, 40)
+    assert width < 40 / 5
+    pairs = spark.createDataFrame([(0, b) for b in range(1, 40)] + [(3, 9), (5, 6)], "larger long, smaller long")
+    got = {(r["larger"], r["smaller"]): (r["n"], r["c"]) for r in SP.common_neighbours(pairs, sets, width, 12).collect()}
+    for a, b in pairs.collect():
+        both = near[a] & near[b]
+        assert got.get((a, b), (0, 0)) == (len(both), sum(i + 1 <= 12 for i in both))
