@@ -1,6 +1,7 @@
 import math
 
 from sessionflow.functions.arrays import l2_distance
+from sessionflow.operators import pairs as P
 from sessionflow.operators import setpairs as SP
 from sessionflow.plans import pairmodels as PM
 
@@ -101,3 +102,14 @@ def test_overlaps_add_up_over_slices_of_the_sets(spark, monkeypatch):
     for a, b in pairs.collect():
         both = near[a] & near[b]
         assert got.get((a, b), (0, 0)) == (len(both), sum(i + 1 <= 12 for i in both))
+
+
+def test_near_pairs_look_ahead_without_a_join(spark, capsys):
+    # made-up rows for the test: a session of six items and one of two
+    rows = [(1, 9, 10 + p, p) for p in range(1, 7)] + [(2, 9, 30, 1), (2, 9, 31, 2)]
+    near = P.near_pairs(spark.createDataFrame(rows, "SessionID long, session_time long, ItemID long, pos int"), 2, 4)
+    want = {(s, a, b, p, abs(p - q)) for s, _, a, p in rows for t, _, b, q in rows if s == t and 0 < abs(p - q) <= 2 and p <= 4}
+    got = [(r["SessionID"], r["item_a"], r["item_b"], r["pos_a"], r["relative_pos"]) for r in near.collect()]
+    assert set(got) == want and len(got) == len(want)
+    near.explain()
+    assert "Join" not in capsys.readouterr().out
