@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from sessionflow.operators import ranking as R
 from sessionflow.plans import lists as L
 from tests import listref
 
@@ -122,3 +123,15 @@ def test_submission_file_is_ordered_by_line(spark, sf001, tmp_path):
     got = [line.rstrip("\n") for p in parts for line in open(p)]
     assert got == want
     assert all(len(line.split(",")) == 10 for line in got)
+
+
+def test_lists_without_elements_get_no_union(spark, capsys):
+    # made-up lists for the test; two blank ones have equal keys
+    rows = [("a", [1, 9, 2]), ("b", []), ("b", []), ("c", None), ("d", [None])]
+    lists = spark.createDataFrame(rows, "list_id string, items array<long>")
+    items = spark.createDataFrame([(1, "x"), (2, None)], "item_id long, domain_id string")
+    found = R.with_domains(lists, items)
+    got = sorted(map(tuple, found.collect()), key=str)
+    assert got == sorted([("a", [1, 9, 2], ["x", None, None]), ("b", [], []), ("b", [], []), ("c", None, []), ("d", [None], [None])], key=str)
+    found.explain()
+    assert "Union" not in capsys.readouterr().out
