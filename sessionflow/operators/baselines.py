@@ -43,7 +43,8 @@ def pairs_by_documents(rows: DataFrame, reach: int, documents: Column) -> DataFr
     later = F.collect_list(F.struct(F.col("first").alias("second"), F.col("ItemID").alias("other"))).over(ordered.rowsBetween(1, reach - 1))
     pairs = placed.select("ItemID", "first", "length", later.alias("later")).select("ItemID", "first", "length", F.inline("later"))
     counts = pairs.select(F.least("ItemID", "other").alias("low"), F.greatest("ItemID", "other").alias("high"), documents.alias("n")).where("n > 0")
-    counts = counts.groupBy("low", "high").agg(F.sum("n").cast("long").alias("score"))
+    # pairs are mostly different, so counting them before they meet would fill a task's memory and hardly save rows
+    counts = counts.repartition("low", "high").groupBy("low", "high").agg(F.sum("n").cast("long").alias("score"))
     directions = F.array(F.struct(F.col("low").alias("item_a"), F.col("high").alias("item_b")), F.struct(F.col("high").alias("item_a"), F.col("low").alias("item_b")))
     return counts.select(F.inline(directions), "score")
 
@@ -58,13 +59,8 @@ def history_documents_cooccurrence(split: DataFrame, window: int = 10) -> DataFr
 def train_session_cosine(split: DataFrame) -> DataFrame:
     """(item_a, item_b, score): cosine of the items' train-session incidence."""
     train = split.filter(F.col("split") == "train").select("SessionID", "ItemID")
-    shared = P.pair_counts(train)
-    per_item = train.groupBy("ItemID").agg(F.count(F.lit(1)).alias("n"))
-    na = per_item.select(F.col("ItemID").alias("item_a"), F.col("n").alias("n_a"))
-    nb = per_item.select(F.col("ItemID").alias("item_b"), F.col("n").alias("n_b"))
-    return shared.join(na, "item_a").join(nb, "item_b").select(
-        "item_a", "item_b", (F.col("total_ocr_dupla") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("score")
-    )
+    per_item = train.groupBy(F.col("ItemID").alias("item_a")).agg(F.count(F.lit(1)).alias("n"))
+    return P.pair_counts(train, per_item).select("item_a", "item_b", (F.col("total_ocr_dupla") / F.sqrt(F.col("n") * F.col("n_b"))).alias("score"))
 
 
 def neighbour_lists(scores: DataFrame, size: int = 100) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Pair statistics are computed from the de-duplicated incidence ``(SessionID, ItemID)``:
 
-* ``total_ocr_dupla(a, b)``: ordered pair rows (a, b) = sessions holding both items.  It is a
-  self-join of the incidence on SessionID followed by a partially aggregated count; the join is a
-  shuffle on SessionID whose skewed partitions (very long sessions) AQE splits, so no session's
-  pairs are produced by one task, and the counts are combined map-side before the (a, b) shuffle.
+* ``total_ocr_dupla(a, b)``: ordered pair rows (a, b) = sessions holding both items.  Each two items of
+  a session are sent once, as arrays that go to the pair's rarer item, and counted there for both
+  orders.  Very long sessions are cut into parts, so no session's pairs are produced by one task.
 * ``total_ocr(a)``: pair rows starting at a = sum of dupla over b, which equals the sum over a's
   sessions of (distinct items in the session - 1); it is taken from the incidence in O(rows), so
   the pair table is enumerated once per job, not a second time for the totals.
@@ -20,7 +19,7 @@ so each row looks that far ahead in its session, and all pairs are never enumera
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions import bitsets as B
@@ -28,6 +27,9 @@ from sessionflow.operators import interactions as I
 from sessionflow.operators.ordering import global_row_number
 from sessionflow.session import checkpoint_dir
 
+#: about as many items of a session are in one part of it
+PART_ITEMS = 256
+
 
 def prepared_sessions(interactions: DataFrame, days: int | None = None) -> DataFrame:
     """Earliest row per (session, item), optional recency filter.
@@ -39,16 +41,53 @@ def prepared_sessions(interactions: DataFrame, days: int | None = None) -> DataF
     return dedup if days is None else I.recency_filter(dedup, days)
 
 
-def pair_counts(incidence: DataFrame) -> DataFrame:
-    """(item_a, item_b, total_ocr_dupla) over distinct (SessionID, ItemID) rows, a != b."""
-    a = incidence.select("SessionID", F.col("ItemID").alias("item_a"))
-    b = incidence.select("SessionID", F.col("ItemID").alias("item_b"))
-    return (
-        a.join(b, "SessionID")
-        .filter(F.col("item_a") != F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("total_ocr_dupla"))
-    )
+def pairs_once(incidence: DataFrame, facts: DataFrame | None = None, also: dict[str, Column] | None = None) -> DataFrame:
+    """``pair_counts`` with one row for both orders: (low, high, total_ocr_dupla), where ``low`` is the rarer item and has all its rows in one place."""
+    rows = incidence.where("ItemID is not null")
+    about = rows.groupBy(F.col("ItemID").alias("item")).agg(F.count(F.lit(1)).alias("sessions"))
+    if facts is not None:
+        about = about.join(facts.withColumnRenamed("item_a", "item"), "item")
+    more = [c for c in about.columns if c not in ("item", "sessions")]
+    lengths = incidence.groupBy("SessionID").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    # a session is cut into parts, and each two parts meet in a cell of their own
+    parts = F.ceil(F.col("length") / PART_ITEMS)
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.struct(F.least("part", other).alias("one"), F.greatest("part", other).alias("two")))
+    dealt = rows.join(lengths, "SessionID").withColumnRenamed("ItemID", "item").join(about, "item").withColumn("part", F.pmod(F.xxhash64("item"), parts))
+    dealt = dealt.select("SessionID", "length", F.explode(cells).alias("cell"), F.struct("sessions", "item", "part", *more).alias("member"))
+    met = dealt.groupBy("SessionID", "length", "cell").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    # the rarer item of a pair takes the other ones along, so that no item has very many
+    each = met.select("length", "cell", "members", F.posexplode("members").alias("at", "low"))
+    after = F.slice("members", F.col("at") + 2, F.size("members"))
+    after = F.when(F.col("cell.one") == F.col("cell.two"), after).otherwise(F.filter(after, lambda x: x["part"] != F.col("low.part")))
+    sent = each.select("low", after.alias("after"), *[holds.cast("int").alias(name) for name, holds in (also or {}).items()]).where(F.size("after") > 0)
+    sent = sent.select(
+        F.col("low.item").alias("low"), *[F.col(f"low.{c}").alias(f"low_{c}") for c in more],
+        F.col("after.item").alias("high"), *[F.col(f"after.{c}").alias(f"high_{c}") for c in more], *(also or {}),
+    ).repartition("low")
+    own, others = ["low", *[f"low_{c}" for c in more]], ["high", *[f"high_{c}" for c in more]]
+    pairs = sent.select(*own, *(also or {}), F.inline(F.arrays_zip(*others)))
+    return pairs.groupBy(*own, *others).agg(F.count(F.lit(1)).alias("total_ocr_dupla"), *[F.sum(name).alias(name) for name in also or {}])
+
+
+def both_orders(pairs: DataFrame) -> DataFrame:
+    """What ``pairs_once`` gives as (item_a, item_b) and (item_b, item_a)."""
+    more = [c.removeprefix("low_") for c in pairs.columns if c.startswith("low_")]
+
+    def order(a: str, b: str) -> Column:
+        named = [F.col(a).alias("item_a"), F.col(b).alias("item_b")]
+        return F.struct(*named, *[F.col(f"{side}_{c}").alias(c + end) for c in more for side, end in ((a, ""), (b, "_b"))])
+
+    counts = [c for c in pairs.columns if c.split("_")[0] not in ("low", "high")]
+    return pairs.select(F.inline(F.array(order("low", "high"), order("high", "low"))), *counts)
+
+
+def pair_counts(incidence: DataFrame, facts: DataFrame | None = None, also: dict[str, Column] | None = None) -> DataFrame:
+    """(item_a, item_b, total_ocr_dupla) over distinct (SessionID, ItemID) rows, a != b.
+
+    ``facts`` (item_a, more columns of numbers) tells more about items: a column ``x`` comes as ``x`` of item_a and ``x_b`` of item_b, and pairs with an
+    item that it lacks are left out.  ``also`` names further counts, of the pair's sessions where a condition on their ``length`` holds.
+    """
+    return both_orders(pairs_once(incidence, facts, also))
 
 
 def item_pair_totals(incidence: DataFrame) -> DataFrame:
@@ -83,6 +122,17 @@ def transition_probabilities(counts: DataFrame, totals: DataFrame | None = None)
     )
 
 
+def pair_shares(incidence: DataFrame, totals: DataFrame | None = None, also: dict[str, Column] | None = None) -> DataFrame:
+    """``transition_probabilities`` of distinct (SessionID, ItemID) rows; the totals travel with the items, so pairs are not joined to them.
+
+    ``totals`` may hold more than :func:`item_pair_totals`, and ``also`` is as in :func:`pair_counts`; both add their columns.
+    """
+    totals = item_pair_totals(incidence) if totals is None else totals
+    counts = pair_counts(incidence, totals, also)
+    more = [*[c for c in totals.columns if c not in ("item_a", "total_ocr")], *(also or {})]
+    return counts.select("item_a", "item_b", "total_ocr_dupla", "total_ocr", (F.col("total_ocr_dupla") / F.col("total_ocr")).alias("prob"), *more)
+
+
 def top_neighbours(counts: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
     """Up to k items b per item_a with the largest dupla, ties smaller b first, with their prob.
 

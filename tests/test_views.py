@@ -137,3 +137,10 @@ def test_khop_reach_is_written_out_last_and_not_shuffled(spark, capsys):
     khop_reachable(_counts(spark, [(1, 2), (2, 3), (3, 4)]), 1).explain()
     above = capsys.readouterr().out.split("MapInArrow")[0]
     assert "Exchange" not in above and "Aggregate" not in above
+
+
+def test_pair_figures_are_not_joined_to_the_pairs(spark, odd, capsys):
+    for job in (V.item_transition_probabilities, V.session_length_capped_pairs, V.item_cosine_similarity):
+        job(spark, odd).explain()
+        counted = capsys.readouterr().out.split("total_ocr_dupla")
+        assert len(counted) > 1 and "Join" not in counted[0]
