@@ -1,5 +1,7 @@
 import math
 
+from pyspark.sql import functions as F
+
 from sessionflow.functions.arrays import l2_distance
 from sessionflow.operators import pairs as P
 from sessionflow.operators import setpairs as SP
@@ -113,3 +115,20 @@ def test_near_pairs_look_ahead_without_a_join(spark, capsys):
     assert set(got) == want and len(got) == len(want)
     near.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_pairs_of_long_sessions_are_counted_part_by_part(spark, monkeypatch):
+    # made-up rows for the test: a session of eleven items, which is cut into parts, two short ones, and a null item
+    sessions = {1: range(11), 2: (0, 3, 7), 3: (3, 7)}
+    monkeypatch.setattr(P, "PART_ITEMS", 3)
+    rows = spark.createDataFrame([(s, i) for s, items in sessions.items() for i in items] + [(3, None)], "SessionID long, ItemID long")
+    facts = spark.createDataFrame([(i, 10 * i) for i in range(11)], "item_a long, x long")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in P.pair_counts(rows, facts, {"short": F.col("length") <= 3}).select("item_a", "item_b", "x", "x_b", "total_ocr_dupla", "short").collect()}
+    both = lambda a, b, of: sum(a in sessions[s] and b in sessions[s] for s in of)
+    assert got == {(a, b): (10 * a, 10 * b, both(a, b, (1, 2, 3)), both(a, b, (2, 3))) for a in range(11) for b in range(11) if a != b}
+
+
+def test_margin_and_ranking_triplets_keep_pairs_as_arrays(spark, odd, capsys):
+    PM.graph_and_edges(spark, odd)[1].explain()
+    kept = capsys.readouterr().out.split("Scan ExistingRDD")[1]
+    assert kept.startswith("[low") and "high" in kept
