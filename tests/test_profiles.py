@@ -50,3 +50,8 @@ def test_column_profile_in_sql(spark, odd):
             assert r["mean"] is r["stddev"] is None
         else:
             assert (r["mean"], r["stddev"]) == pytest.approx(con.execute(f"SELECT avg({c}), stddev_samp({c}::DOUBLE) FROM view_log").fetchone())
+
+
+def test_columns_are_profiled_one_at_a_time(spark, odd):
+    """Distinct values of several columns in one pass would all be held by the same tasks."""
+    assert "Expand" not in views.profile_table_columns(spark, odd)._jdf.queryExecution().toString()
