@@ -19,7 +19,9 @@ so each row looks that far ahead in its session, and all pairs are never enumera
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions import bitsets as B
@@ -29,6 +31,8 @@ from sessionflow.session import checkpoint_dir
 
 #: about as many items of a session are in one part of it
 PART_ITEMS = 256
+#: about as many pairs are counted by one task, which holds them in memory
+TASK_PAIRS = 1 << 19
 
 
 def prepared_sessions(interactions: DataFrame, days: int | None = None) -> DataFrame:
@@ -41,6 +45,17 @@ def prepared_sessions(interactions: DataFrame, days: int | None = None) -> DataF
     return dedup if days is None else I.recency_filter(dedup, days)
 
 
+def pair_parts(incidence: DataFrame) -> int:
+    """In how many parts the pairs of the sessions are counted, so that a task's share stays the same however many sessions there are."""
+    length = F.col("length").cast("double")
+    lengths = incidence.groupBy("SessionID").agg(F.count(F.lit(1)).alias("length"))
+    return task_parts(incidence.sparkSession, lengths.agg(F.sum(length * (length - 1) / 2)).first()[0] or 0)
+
+
+def task_parts(spark: SparkSession, pairs: float) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(pairs / TASK_PAIRS))
+
+
 def pairs_once(incidence: DataFrame, facts: DataFrame | None = None, also: dict[str, Column] | None = None) -> DataFrame:
     """``pair_counts`` with one row for both orders: (low, high, total_ocr_dupla), where ``low`` is the rarer item and has all its rows in one place."""
     rows = incidence.where("ItemID is not null")
@@ -63,7 +78,7 @@ def pairs_once(incidence: DataFrame, facts: DataFrame | None = None, also: dict[
     sent = sent.select(
         F.col("low.item").alias("low"), *[F.col(f"low.{c}").alias(f"low_{c}") for c in more],
         F.col("after.item").alias("high"), *[F.col(f"after.{c}").alias(f"high_{c}") for c in more], *(also or {}),
-    ).repartition("low")
+    ).repartition(pair_parts(incidence), "low")
     own, others = ["low", *[f"low_{c}" for c in more]], ["high", *[f"high_{c}" for c in more]]
     pairs = sent.select(*own, *(also or {}), F.inline(F.arrays_zip(*others)))
     return pairs.groupBy(*own, *others).agg(F.count(F.lit(1)).alias("total_ocr_dupla"), *[F.sum(name).alias(name) for name in also or {}])
@@ -112,8 +127,10 @@ def transition_probabilities(counts: DataFrame, totals: DataFrame | None = None)
     totals are summed from the pair table (a maintained pair table has no incidence).
     """
     if totals is None:
-        totals = counts.groupBy("item_a").agg(F.sum("total_ocr_dupla").alias("total_ocr"))
-    return counts.join(totals, "item_a").select(
+        counts = counts.withColumn("total_ocr", F.sum("total_ocr_dupla").over(Window.partitionBy("item_a")))
+    else:
+        counts = counts.join(totals, "item_a")
+    return counts.select(
         "item_a",
         "item_b",
         F.col("total_ocr_dupla").cast("long").alias("total_ocr_dupla"),

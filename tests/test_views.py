@@ -1,5 +1,9 @@
+import re
 from collections import Counter
 
+import pytest
+
+from sessionflow.operators import pairs as P
 from sessionflow.plans import views as V
 from tests.helpers import assert_same, duck
 
@@ -144,3 +148,11 @@ def test_pair_figures_are_not_joined_to_the_pairs(spark, odd, capsys):
         job(spark, odd).explain()
         counted = capsys.readouterr().out.split("total_ocr_dupla")
         assert len(counted) > 1 and "Join" not in counted[0]
+
+
+@pytest.mark.parametrize("job", [V.item_cosine_similarity])
+def test_tasks_count_a_bounded_number_of_pairs(spark, odd, monkeypatch, job):
+    pairs = V.item_transition_probabilities(spark, odd).where("item_a < item_b").selectExpr("sum(total_ocr_dupla)").first()[0]
+    monkeypatch.setattr(P, "TASK_PAIRS", pairs // 50)
+    parts = re.search(r"hashpartitioning\(low#\d+L?, (\d+)\), REPARTITION_BY_NUM", job(spark, odd)._jdf.queryExecution().toString())
+    assert parts and int(parts[1]) >= 50
