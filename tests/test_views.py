@@ -150,7 +150,7 @@ def test_pair_figures_are_not_joined_to_the_pairs(spark, odd, capsys):
         assert len(counted) > 1 and "Join" not in counted[0]
 
 
-@pytest.mark.parametrize("job", [V.item_cosine_similarity, V.item_transition_probabilities])
+@pytest.mark.parametrize("job", [V.item_cosine_similarity, V.item_transition_probabilities, V.top_co_viewed_items])
 def test_tasks_count_a_bounded_number_of_pairs(spark, odd, monkeypatch, job):
     pairs = V.item_transition_probabilities(spark, odd).where("item_a < item_b").selectExpr("sum(total_ocr_dupla)").first()[0]
     monkeypatch.setattr(P, "TASK_PAIRS", pairs // 50)
