@@ -85,30 +85,28 @@ def run_daily_item_popularity(spark: SparkSession, source: str, target: str, che
 
 
 INCIDENCE_SCHEMA = "SessionID bigint, ItemID bigint"
-PAIRS_SCHEMA = "item_a bigint, item_b bigint, total_ocr_dupla bigint"
+#: one row for both orders of a pair, smaller item first
+PAIRS_SCHEMA = "low bigint, high bigint, total_ocr_dupla bigint"
 
 
 def pair_delta(base_incidence: DataFrame, batch_incidence: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New (session, item) rows of a batch and the pair counts they add.
+    """New (session, item) rows of a batch and the pair counts they add, in up to two rows for a pair.
 
-    A new item of a session pairs (both directions) with the session's earlier items and with the
-    other new items of the session; earlier pairs are already counted.
+    A new item of a session pairs with the session's earlier items and with the other new items of the session; earlier
+    pairs are already counted.
     """
     new = batch_incidence.distinct().join(base_incidence, ["SessionID", "ItemID"], "left_anti")
     old = base_incidence.join(new.select("SessionID").distinct(), "SessionID", "left_semi")
-    n = new.select("SessionID", F.col("ItemID").alias("item_a"))
-    o = old.select("SessionID", F.col("ItemID").alias("item_b"))
-    new_old = n.join(o, "SessionID").select("item_a", "item_b")
-    old_new = new_old.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"))
-    new_new = P.pair_counts(new).select("item_a", "item_b", "total_ocr_dupla")
-    delta = (
-        new_old.unionByName(old_new).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("total_ocr_dupla")).unionByName(new_new)
-    )
-    return new, delta
+    ordered = lambda a, b: [F.least(a, b).alias("low"), F.greatest(a, b).alias("high")]
+    new_old = new.join(old.withColumnRenamed("ItemID", "other"), "SessionID").select(*ordered("ItemID", "other"))
+    new_new = P.pairs_once(new).select(*ordered("low", "high"), "total_ocr_dupla")
+    return new, new_old.groupBy("low", "high").agg(F.count(F.lit(1)).alias("total_ocr_dupla")).unionByName(new_new)
 
 
 def merge_pairs(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("item_a", "item_b").agg(F.sum("total_ocr_dupla").alias("total_ocr_dupla"))
+    """(item_a, item_b, total_ocr_dupla) of both orders, with all pairs of an item_a in one place."""
+    parts = P.task_parts(rows.sparkSession, 2 * rows.count())
+    return P.both_orders(rows).repartition(parts, "item_a").groupBy("item_a", "item_b").agg(F.sum("total_ocr_dupla").alias("total_ocr_dupla"))
 
 
 def run_item_pair_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
@@ -121,11 +119,11 @@ def run_item_pair_counts(spark: SparkSession, source: str, target: str, checkpoi
         # items of a session are written once, by the batch that brings them first
         known = read_batches(spark, incidence, INCIDENCE_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
         new, delta = pair_delta(known, rows)
-        write_batch(merge_pairs(delta), pairs, batch_id)
+        write_batch(delta, pairs, batch_id)
         write_batch(new, incidence, batch_id)
 
     _run(view_stream(spark, source, max_files), handle, checkpoint)
-    return P.transition_probabilities(merge_pairs(read_batches(spark, pairs, PAIRS_SCHEMA)))
+    return P.transition_probabilities(merge_pairs(read_batches(spark, pairs, PAIRS_SCHEMA).drop("batch")))
 
 
 def run_pair_graph_window(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, days: int = 16) -> DataFrame:

@@ -53,3 +53,10 @@ def test_pair_graph_follows_the_window(spark, odd, arriving, tmp_path, monkeypat
     run = lambda: S.run_pair_graph_window(spark, arriving, str(tmp_path / "table"), str(tmp_path / "log"), max_files=1)
     got, want = run_with_a_stop(monkeypatch, run, "interactions"), V.build_item_pair_graph(spark, odd)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+def test_a_pair_is_stored_once_for_both_orders(spark, odd, arriving, tmp_path):
+    S.run_item_pair_counts(spark, arriving, str(tmp_path / "table"), str(tmp_path / "log"))
+    stored = S.read_batches(spark, str(tmp_path / "table/pairs"), S.PAIRS_SCHEMA)
+    pairs = V.item_transition_probabilities(spark, odd).where("item_a < item_b")
+    assert rows_of_spark(stored, ["low", "high", "total_ocr_dupla"]) == rows_of_spark(pairs, ["item_a", "item_b", "total_ocr_dupla"])
