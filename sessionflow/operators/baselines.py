@@ -44,7 +44,7 @@ def pairs_by_documents(rows: DataFrame, reach: int, documents: Column) -> DataFr
     pairs = placed.select("ItemID", "first", "length", later.alias("later")).select("ItemID", "first", "length", F.inline("later"))
     counts = pairs.select(F.least("ItemID", "other").alias("low"), F.greatest("ItemID", "other").alias("high"), documents.alias("n")).where("n > 0")
     # pairs are mostly different, so counting them before they meet would fill a task's memory and hardly save rows
-    counts = counts.repartition("low", "high").groupBy("low", "high").agg(F.sum("n").cast("long").alias("score"))
+    counts = counts.repartition(P.pair_parts(rows, reach), "low", "high").groupBy("low", "high").agg(F.sum("n").cast("long").alias("score"))
     directions = F.array(F.struct(F.col("low").alias("item_a"), F.col("high").alias("item_b")), F.struct(F.col("high").alias("item_a"), F.col("low").alias("item_b")))
     return counts.select(F.inline(directions), "score")
 

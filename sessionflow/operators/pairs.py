@@ -45,11 +45,15 @@ def prepared_sessions(interactions: DataFrame, days: int | None = None) -> DataF
     return dedup if days is None else I.recency_filter(dedup, days)
 
 
-def pair_parts(incidence: DataFrame) -> int:
-    """In how many parts the pairs of the sessions are counted, so that a task's share stays the same however many sessions there are."""
+def pair_parts(incidence: DataFrame, reach: int | None = None) -> int:
+    """In how many parts the pairs of the sessions are counted, so that a task's share stays the same however many sessions there are.
+
+    With ``reach``, only items fewer than so many places apart are pairs.
+    """
     length = F.col("length").cast("double")
+    ahead = (length if reach is None else F.least(length, F.lit(float(reach)))) - 1
     lengths = incidence.groupBy("SessionID").agg(F.count(F.lit(1)).alias("length"))
-    return task_parts(incidence.sparkSession, lengths.agg(F.sum(length * (length - 1) / 2)).first()[0] or 0)
+    return task_parts(incidence.sparkSession, lengths.agg(F.sum(ahead * length - ahead * (ahead + 1) / 2)).first()[0] or 0)
 
 
 def task_parts(spark: SparkSession, pairs: float) -> int:

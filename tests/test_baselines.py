@@ -1,6 +1,11 @@
 import math
+import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from sessionflow.operators import baselines as B
+from sessionflow.operators import pairs as P
 from sessionflow.plans import marketplace as M
 from sessionflow.plans import views as V
 from tests.helpers import duck
@@ -77,6 +82,15 @@ def test_rank_cooccurrence(spark, sf001):
     assert got == want
 
 
+def test_tasks_count_a_bounded_number_of_near_pairs(spark, monkeypatch):
+    """Of five items in a row seven pairs are fewer than three places apart, of three items three."""
+    rows = spark.createDataFrame([(1, i, i) for i in range(5)] + [(2, i, i) for i in range(3)], "SessionID bigint, ItemID bigint, Timestamp bigint")
+    monkeypatch.setattr(P, "TASK_PAIRS", 0.1)
+    near = B.pairs_by_documents(rows, 3, F.lit(1))
+    assert re.search(r"hashpartitioning\(low#\d+L?, high#\d+L?, 100\), REPARTITION_BY_NUM", near._jdf.queryExecution().toString())
+    assert near.agg(F.sum("score")).first()[0] == 20
+
+
 def test_rank_item_knn(spark, sf001):
     want = _reference(sf001, knn_scorer)
     got = {(r["SessionID"], r["ItemID"]): (r["last"], list(r["items"])) for r in V.rank_item_knn(spark, sf001).collect()}
