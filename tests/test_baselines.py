@@ -107,6 +107,11 @@ def test_holdout_quality_consistent(spark, sf001):
     assert set(rows) == {"most_popular", "cooccurrence", "item_knn"}
 
 
+def test_baselines_share_one_stored_split(spark, odd):
+    """Otherwise each of them would shuffle the whole view log anew."""
+    assert all("/split-" in path for path in V.holdout_evaluate_baselines(spark, odd).inputFiles())
+
+
 def test_rank_most_popular(spark, sf001):
     con = duck(sf001)
     lines = con.execute("SELECT line_no, item_bought FROM session_logs ORDER BY line_no").fetchall()
