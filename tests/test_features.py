@@ -26,6 +26,12 @@ def test_feature_table_agrees_with_single_feature_jobs(spark, odd):
         assert table[key]["last_search"] == r["last_search"]
 
 
+def test_histories_hold_numbers_alone(spark, odd):
+    """A text in them would be copied for each of the events that follow."""
+    views = features.event_rows(spark, odd, 10, marketplace.value_dictionaries(spark, odd)).schema["views"].dataType.elementType
+    assert {f.dataType.typeName() for f in views} <= {"long", "integer", "double"}
+
+
 def test_histories_and_context_in_plain_python(spark, odd):
     steps, prices = by_key(marketplace.session_step_and_gaps(spark, odd)), by_key(marketplace.price_zscore(spark, odd))
     ids = {(r["dictionary"], r["value"]): r["idx"] for r in marketplace.value_dictionaries(spark, odd).collect()}
