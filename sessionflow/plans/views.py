@@ -366,16 +366,20 @@ def training_window_study(spark: SparkSession, base_dir: str, windows: tuple[int
     """How many days of views to train on: data kept and baseline quality for each window, on the same last day."""
     split = _persisted(_split(spark, base_dir, 1), scratch_path(spark, "split"))
     rows = _persisted(B.answered_test_rows(split), scratch_path(spark, "answered"))
-    studies = []
-    for days in windows:
-        train = I.recency_filter(split, days).where("split = 'train'")
+    recent, studies = split, {}
+    for days in sorted(windows, reverse=True):
+        # the baselines read a window many times, so it is stored; it lies within the longer one before it
+        recent = _persisted(I.recency_filter(recent, days), scratch_path(spark, "window"))
+        train = recent.where("split = 'train'")
         kept = train.agg(F.count(F.lit(1)).alias("train_rows"), F.count_distinct("SessionID").alias("train_sessions"), F.count_distinct("ItemID").alias("train_items"))
         known = rows.join(train.select("ItemID", F.lit(1.0).alias("known")).distinct(), "ItemID", "left").agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("known_share"))
         data = [frame.select(F.lit(days).alias("days"), "*") for frame in (kept, known, baseline_quality(train, rows, size))]
-        studies.append(data[2].join(data[0], "days").join(data[1], "days").select(
+        study = data[2].join(data[0], "days").join(data[1], "days").select(
             "days", "model", "train_rows", "train_sessions", "train_items", "count", "known_share", "mrr_at_10", "ndcg_at_10", "hit_at_20"
-        ))
-    return reduce(DataFrame.unionByName, studies)
+        )
+        # finished here, as one plan of all windows would take much of the driver's memory
+        studies[days] = _persisted(study, scratch_path(spark, "study"))
+    return reduce(DataFrame.unionByName, [studies[days] for days in windows])
 
 
 # The session table without its randomly drawn candidate lists (which no SQL can restate).

@@ -135,6 +135,21 @@ def test_training_windows_differ_in_train_rows_alone(spark, odd):
             assert (r["train_rows"], r["train_sessions"], r["train_items"]) == want[:3] and abs(r["known_share"] - want[3]) < 1e-9
 
 
+def test_training_windows_are_stored_and_studied_one_by_one(spark, odd, monkeypatch):
+    """Otherwise each step of each baseline would read the whole log again, in one plan for all windows."""
+    read, quality = [], V.baseline_quality
+    monkeypatch.setattr(V, "baseline_quality", lambda train, *rest: read.extend(train.inputFiles()) or quality(train, *rest))
+    study = V.training_window_study(spark, odd, windows=(3, 8))
+    assert read and all("/window-" in path for path in read)
+    assert all("/study-" in path for path in study.inputFiles())
+
+
+def test_training_windows_do_not_depend_on_each_other(spark, odd):
+    together = V.training_window_study(spark, odd, windows=(3, 8)).collect()
+    assert [r["days"] for r in together] == [3] * 3 + [8] * 3
+    assert together[:3] == V.training_window_study(spark, odd, windows=(3,)).collect()
+
+
 def test_khop_reach_is_written_out_last_and_not_shuffled(spark, capsys):
     from sessionflow.operators.pairs import khop_reachable
 
