choose_ensemble: keep domains beside the answers

Symptom: choose_ensemble took every answer apart, looked its ten items up in the catalogue and collected them again, which holds and shuffles most of what the job handles and is the first to spill as lists grow.
Evidence: by Spark's event log on tables of ten times sf0.1, 489 of 701 MB shuffled came from that step, whose tasks held up to 152 MB; nothing spilled at that size.
Fix: answers keep the domains their lists came with, and a line's target meets the catalogue once instead of with each of its lists.
Effect: at 1 GB of input CPU 3504 -> 3365 s, shuffle 0.52 -> 0.63 GB, spill 1.81 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 228 -> 247 s, peak JVM execution memory of a task 237 -> 407 MB; at 6 GB of input CPU 19432 -> 17502 s, shuffle 3.10 -> 3.80 GB, spill 21.47 -> 5.03 GB, read 0.95 -> 0.95 GB, longest task 1154 -> 1119 s, peak JVM execution memory of a task 666 -> 666 MB.

@@ -80,8 +80,8 @@ def list_domain_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rerank_lists(shared: DataFrame, limit: float, size: int | None) -> DataFrame:
     moved = R.rerank_by_domain("items", "domains", F.col("_s.domain_mode"), F.col("_s.share"), limit)
-    items = moved["items"] if size is None else F.slice(moved["items"], 1, size)
-    return shared.withColumn("items", items).withColumn("reranked", F.col("_s.share") >= F.lit(limit))
+    kept = shared.withColumn("_moved", moved if size is None else F.slice(moved, 1, size))
+    return kept.withColumns({"items": F.col("_moved.i"), "domains": F.col("_moved.d"), "reranked": F.col("_s.share") >= F.lit(limit)})
 
 
 def domain_rerank_lists(spark: SparkSession, base_dir: str, out_dir: str | None = None, limit: float = RERANK_LIMIT,
@@ -173,11 +173,16 @@ def instant_runoff_fusion(spark: SparkSession, base_dir: str) -> DataFrame:
 def submission(fused: DataFrame, items: DataFrame, limit: float, size: int) -> DataFrame:
     """Fused lists with the dominant domain's items first, cut to ``size`` or padded with 0.
 
-    Domains are looked up in the catalogue unless the lists have them already.
+    Domains are looked up in the catalogue unless the lists have them already, and then stay beside the items.
     """
     known = fused if "domains" in fused.columns else R.with_domains(fused, items)
     moved = rerank_lists(known.withColumn("_s", R.domain_share("items", "domains")), limit, size)
-    return moved.select(*[c for c in fused.columns if c not in ("items", "domains")], right_pad(F.coalesce("items", F.array().cast("array<bigint>")), size, F.lit(0).cast("long")).alias("items"))
+    answers = [right_pad(F.coalesce("items", F.array().cast("array<bigint>")), size, F.lit(0).cast("long")).alias("items")]
+    if "domains" in fused.columns:
+        # the catalogue may hold an item 0
+        padding = items.where("item_id = 0").agg(F.max("domain_id")).scalar()
+        answers.append(right_pad(F.coalesce("domains", F.array().cast("array<string>")), size, padding).alias("domains"))
+    return moved.select(*[c for c in fused.columns if c not in ("items", "domains")], *answers)
 
 
 def export_submission_lists(spark: SparkSession, base_dir: str, out_dir: str | None = None, limit: float = RERANK_LIMIT,
