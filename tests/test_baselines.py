@@ -108,8 +108,9 @@ def test_holdout_quality_consistent(spark, sf001):
 
 
 def test_baselines_share_one_stored_split(spark, odd):
-    """Otherwise each of them would shuffle the whole view log anew."""
-    assert all("/split-" in path for path in V.holdout_evaluate_baselines(spark, odd).inputFiles())
+    """Otherwise each of them, and each step of one, would shuffle the whole view log anew."""
+    for job in (V.holdout_evaluate_baselines, V.rank_item_knn):
+        assert all("/split-" in path for path in job(spark, odd).inputFiles())
 
 
 def test_rank_most_popular(spark, sf001):
